@@ -7,12 +7,19 @@ NULL timestamps and dates outside the calendar map to the unknown key -1.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dimloom.functions.calendar import UNKNOWN_KEY, date_key, in_calendar
 
 
+def ts_lit(ts: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal, independent of any time zone."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def round_to_second(ts: Column) -> Column:
     """Add half a second; date and hour/minute/second fields of the result are
     those of the rounded timestamp (``second`` drops the fraction)."""

@@ -109,6 +109,7 @@ def merge_dimension(target: DataFrame | None, source: DataFrame, spec: Dimension
     """
     bk, sk = spec.business_key, spec.surrogate_key
     attrs = list(spec.attributes)
+    as_of = as_of.cast("timestamp_ntz")
     src = source.where(F.col(bk).isNotNull()).select(bk, *attrs).dropDuplicates()
     w = Window.partitionBy(bk)
     src = src.withColumn("_n", F.count(F.lit(1)).over(w))

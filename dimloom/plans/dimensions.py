@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimloom.functions.keys import ts_lit
 from dimloom.functions.predicates import active_flag, full_name, has_letter
 from dimloom.operators.intervals import latest_per_key
 from dimloom.operators.scd import ReplayResult, merge_dimension, replay_landings
@@ -152,12 +153,12 @@ def stage_statuses(statuses: DataFrame) -> DataFrame:
 
 def location_dimension(offices: DataFrame, target: DataFrame | None = None,
                        as_of: dt.datetime = LOOKUP_AS_OF) -> DataFrame:
-    return merge_dimension(target, stage_locations(offices), LOCATION_SPEC, F.lit(as_of))[0]
+    return merge_dimension(target, stage_locations(offices), LOCATION_SPEC, ts_lit(as_of))[0]
 
 
 def status_dimension(statuses: DataFrame, target: DataFrame | None = None,
                      as_of: dt.datetime = LOOKUP_AS_OF) -> DataFrame:
-    return merge_dimension(target, stage_statuses(statuses), STATUS_SPEC, F.lit(as_of))[0]
+    return merge_dimension(target, stage_statuses(statuses), STATUS_SPEC, ts_lit(as_of))[0]
 
 
 def build_location_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -32,8 +32,8 @@ def history_date_time_keys(spark: SparkSession, root: str) -> DataFrame:
     """Date and time keys of every state row's start and end."""
     (history,) = tables(spark, root, "state_history")
     return history.select("state_history_id", "landed_at",
-                          *date_time_keys(F.col("start_date"), "start").values(),
-                          *date_time_keys(F.col("end_date"), "end").values())
+                          *[c.alias(k) for k, c in date_time_keys(F.col("start_date"), "start").items()],
+                          *[c.alias(k) for k, c in date_time_keys(F.col("end_date"), "end").items()])
 
 
 def fact_row_numbers(spark: SparkSession, root: str, last_rn: int = 0) -> DataFrame:
