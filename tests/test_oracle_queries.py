@@ -83,7 +83,5 @@ def test_matches_sql(spark, sf01, con, name):
     df = JOBS[name](spark, sf01)
     sql = load(name)
     if name in SURROGATE:
-        key = SURROGATE[name]
-        df = df.drop(key)
-        sql = f"SELECT * EXCLUDE ({key}) FROM ({sql})"
+        df = df.drop(SURROGATE[name])
     assert_same_rows(df, con, sql)
