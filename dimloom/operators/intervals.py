@@ -13,7 +13,7 @@ ticket that holds a large share of all rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.keys import date_time_keys
@@ -103,3 +103,27 @@ def build_intervals(clean: DataFrame, sequence: bool = False) -> DataFrame:
     out = out.withColumns({**date_time_keys(F.col("start_ts"), "start"), **date_time_keys(F.col("end_ts"), "end")})
     extra = ["position", "next_start_ts", "prev_status_id", "prev_location_id"] if sequence else []
     return out.select(*FACT_COLUMNS, *extra)
+
+
+def accept_in_landing_order(clean: DataFrame) -> DataFrame:
+    """Mark clean deliveries accepted when applied landing by landing.
+
+    A delivery of an interval not yet held is rejected as late when it starts
+    before the item's current interval after all earlier landings; rows of
+    one landing never reject each other.  The current start after earlier
+    landings is the greatest start among them (a rejected row starts below it,
+    so counting it changes nothing), and an interval's fate is settled in the
+    first landing that delivers it.  So acceptance is computed per interval
+    from a running maximum over each item's landings, which are
+    pre-aggregated to one row per (item, landing).  Adds ``accepted``.
+    """
+    key = ["work_item_id", "start_date", "status_id"]
+    first = clean.groupBy(*key).agg(F.min("landed_at").alias("_first_landing"))
+    per_landing = clean.groupBy("work_item_id", "landed_at").agg(F.max("start_date").alias("_mx"))
+    w = Window.partitionBy("work_item_id").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_landing.select("work_item_id", F.col("landed_at").alias("_first_landing"),
+                                F.max("_mx").over(w).alias("_m_before"))
+    decision = (first.join(before, ["work_item_id", "_first_landing"])
+                .select(*key, (F.col("_m_before").isNull() | (F.col("start_date") >= F.col("_m_before")))
+                        .alias("accepted")))
+    return clean.join(decision, key)
