@@ -8,8 +8,9 @@ Two entry points:
   exactly that landing's Type 2 values, so a row opens a new version exactly
   when its Type 2 values differ from the key's previous applied row.  Every
   Type 1 change rewrites every version, so the final Type 1 values are those
-  of the key's last applied row.  Both follow from ordered scans, which stay
-  balanced when one key holds much of the data.
+  of the key's last applied row.  Both follow from windows over one row per
+  (key, landing), whose groups are bounded by the number of landings however
+  much data one key holds.
 * ``merge_dimension`` merges one staged batch into an existing dimension
   table, as an incremental load does.
 
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.predicates import row_changed
-from dimloom.operators.sequence import checkpoint, dense_keys, neighbour, ordered_scan, same_group
+from dimloom.operators.sequence import dense_keys
 from dimloom.specs import DimensionSpec
 
 VALID_FROM, VALID_TO, CURRENT = "valid_from", "valid_to", "is_current"
@@ -66,22 +67,24 @@ def replay_landings(staged: DataFrame, spec: DimensionSpec, landing: str = "land
                  .groupBy(bk, landing).agg(F.count(F.lit(1)).alias("distinct_rows")))
     applied = marked.where(~F.col("_conflict")).drop(row, "_conflict", "_rows_in_batch")
 
-    scanned = ordered_scan(applied, [bk, landing], carry=[bk, *spec.type2])
+    # After conflicts are removed a key has at most one row per landing, so a
+    # key's group is bounded by the number of landings however hot the key is.
+    by_key = Window.partitionBy(bk).orderBy(landing)
+    prev = F.lag(F.struct(F.lit(True).alias("_seen"), *[F.col(c) for c in spec.type2])).over(by_key)
+    scanned = applied.withColumn("_prev", prev)
+    has_prev = F.col("_prev").isNotNull()
     prev_cols = [F.col(f"_prev.{c}") for c in spec.type2]
-    has_prev = same_group("_prev", [bk])
     changed = ~has_prev | row_changed([F.col(c) for c in spec.type2], prev_cols) if spec.type2 else ~has_prev
-    scanned = checkpoint(scanned.withColumn("_action", F.when(~has_prev, "insert")
-                                            .when(changed, "version").otherwise("none"))
-                         .drop("_prev", "_next"))
+    scanned = scanned.withColumn("_action", F.when(~has_prev, "insert")
+                                 .when(changed, "version").otherwise("none")).drop("_prev")
 
     actions = (marked.where("_conflict").select(bk, landing, F.lit("conflict").alias("action"))
                .unionByName(scanned.select(bk, landing, F.col("_action").alias("action"))))
 
-    versions = scanned.where(F.col("_action") != "none").withColumn(VALID_FROM, F.col(landing))
-    versions = ordered_scan(versions.drop("_action"), [bk, VALID_FROM], carry=[bk, VALID_FROM])
-    versions = (versions.withColumn(VALID_TO, neighbour("_next", VALID_FROM, [bk]))
+    versions = scanned.where(F.col("_action") != "none").withColumn(VALID_FROM, F.col(landing)).drop("_action")
+    versions = (versions.withColumn(VALID_TO, F.lead(VALID_FROM).over(Window.partitionBy(bk).orderBy(VALID_FROM)))
                 .withColumn(CURRENT, F.col(VALID_TO).isNull())
-                .drop("_prev", "_next", landing))
+                .drop(landing))
     if spec.type1:
         latest = (applied.groupBy(bk)
                   .agg(F.max_by(F.struct(*spec.type1), F.col(landing)).alias("_t1")))
@@ -133,7 +136,6 @@ def merge_dimension(target: DataFrame | None, source: DataFrame, spec: Dimension
     classified = classified.withColumn(
         "action", F.when(is_new, "insert")
         .when(F.col("_has_open").isNull() | differs, "version").otherwise("none"))
-    classified = checkpoint(classified)
 
     # Type 1: overwrite every version of a key present in the source.
     updated = target

@@ -8,6 +8,7 @@ their lookups in one batch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from dimloom.functions.predicates import active_flag, full_name, has_letter
 from dimloom.operators.intervals import latest_per_key
 from dimloom.operators.scd import ReplayResult, merge_dimension, replay_landings
 from dimloom.operators.sequence import overlap_counts
-from dimloom.plans.common import tables
+from dimloom.plans.common import tables, written_table
 from dimloom.session import new_output_dir
 from dimloom.sources.sinks import write_table
 from dimloom.specs import DimensionSpec
@@ -79,20 +80,40 @@ def stage_work_items(items: DataFrame, priorities: DataFrame) -> DataFrame:
                        "priority")
 
 
+def _replay(spark: SparkSession, root: str, name: str, run: Callable[[], ReplayResult]) -> ReplayResult:
+    """A replay written once per session: dimension, actions and conflicts."""
+    cache: dict[str, ReplayResult] = {}
+
+    def part(which: str) -> DataFrame:
+        def build() -> DataFrame:
+            if "r" not in cache:
+                cache["r"] = run()
+            return getattr(cache["r"], which)
+        return written_table(spark, root, f"{name}_{which}", build)
+
+    return ReplayResult(part("dimension"), part("actions"), part("conflicts"))
+
+
 def employee_replay(spark: SparkSession, root: str) -> ReplayResult:
-    staff, roles, items = tables(spark, root, "staff_employees", "staff_roles", "work_items")
-    assigned = items.select("landed_at", F.col("assigned_to").alias("staff_id")).distinct()
-    return replay_landings(stage_staff(staff, roles, assigned, with_manager=True), EMPLOYEE_SPEC)
+    def run() -> ReplayResult:
+        staff, roles, items = tables(spark, root, "staff_employees", "staff_roles", "work_items")
+        assigned = items.select("landed_at", F.col("assigned_to").alias("staff_id")).distinct()
+        return replay_landings(stage_staff(staff, roles, assigned, with_manager=True), EMPLOYEE_SPEC)
+    return _replay(spark, root, "employee", run)
 
 
 def manager_replay(spark: SparkSession, root: str) -> ReplayResult:
-    staff, roles = tables(spark, root, "staff_managers", "staff_roles")
-    return replay_landings(stage_staff(staff, roles), STAFF_SPEC)
+    def run() -> ReplayResult:
+        staff, roles = tables(spark, root, "staff_managers", "staff_roles")
+        return replay_landings(stage_staff(staff, roles), STAFF_SPEC)
+    return _replay(spark, root, "manager", run)
 
 
 def work_item_replay(spark: SparkSession, root: str) -> ReplayResult:
-    items, priorities = tables(spark, root, "work_items", "priorities")
-    return replay_landings(stage_work_items(items, priorities), WORK_ITEM_SPEC)
+    def run() -> ReplayResult:
+        items, priorities = tables(spark, root, "work_items", "priorities")
+        return replay_landings(stage_work_items(items, priorities), WORK_ITEM_SPEC)
+    return _replay(spark, root, "work_item", run)
 
 
 def _staff_dimension(result: ReplayResult, columns: list[str]) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Each job against its independent DuckDB statement at sf0.01."""
+"""Each job against its independent DuckDB statement, on sf0.01 and on the odd-rows copy."""
+
+import os
 
 import pytest
 
@@ -73,14 +75,21 @@ SURROGATE = {"build_location_dimension": "location_sk", "build_status_dimension"
              "build_work_item_dimension": "work_item_sk", "assign_work_item_keys": "work_item_sk"}
 
 
-@pytest.fixture(scope="module")
-def con(sf01):
-    return duck(sf01)
+ROOTS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=ROOTS)
+def root(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} is not present")
+    return path
 
 
 @pytest.mark.parametrize("name", [n for n in available() if n in JOBS and n not in APPROXIMATE])
-def test_matches_sql(spark, sf01, con, name):
-    df = JOBS[name](spark, sf01)
+def test_matches_sql(spark, root, name):
+    con = duck(root)
+    df = JOBS[name](spark, root)
     sql = load(name)
     if name in SURROGATE:
         df = df.drop(SURROGATE[name])
