@@ -150,6 +150,25 @@ def neighbour(struct_col: str, field: str, group: Sequence[str]) -> Column:
     return F.when(same_group(struct_col, group), F.col(f"{struct_col}.{field}"))
 
 
+def _overlap_runs(df: DataFrame, group: str, ident: str, start: str, end: str) -> tuple[DataFrame, DataFrame]:
+    """Index non-empty intervals by (group, start, id) and find each one's run end."""
+    iv = df.select(group, ident, start, end).where(
+        F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start))))
+    iv = checkpoint(ordered_scan(iv, [group, start, ident], index="_ov_idx").select(group, ident, start, end, "_ov_idx"))
+    no_long = F.lit(None).cast("long")
+    starts = iv.select(F.col(group).alias("_g"), F.lit(0).alias("_open"), F.col(start).alias("_t"),
+                       F.lit(1).alias("_kind"), F.col("_ov_idx").alias("_start_idx"), no_long.alias("_q_idx"))
+    # An unbounded end sorts after every start of its group.
+    ends = iv.select(F.col(group).alias("_g"), F.when(F.col(end).isNull(), 1).otherwise(0).alias("_open"),
+                     F.col(end).alias("_t"), F.lit(0).alias("_kind"), no_long.alias("_start_idx"),
+                     F.col("_ov_idx").alias("_q_idx"))
+    scanned = ordered_scan(starts.unionByName(ends), ["_g", "_open", "_t", "_kind", "_start_idx", "_q_idx"],
+                           running_max={"_hi": F.col("_start_idx")})
+    runs = scanned.where(F.col("_kind") == 0).select(F.col("_g").alias(group), F.col("_q_idx").alias("_ov_idx"),
+                                                     "_hi")
+    return iv, runs
+
+
 def overlapping_pairs(df: DataFrame, group: str, ident: str, start: str, end: str) -> DataFrame:
     """Pairs of half-open ``[start, end)`` intervals of one group that overlap.
 
@@ -161,22 +180,10 @@ def overlapping_pairs(df: DataFrame, group: str, ident: str, start: str, end: st
     intervals plus the number of overlapping pairs, with no per-group
     cross product.  Returns (group, first_id, second_id) with first_id < second_id.
     """
-    iv = df.select(group, ident, start, end).where(
-        F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start))))
-    iv = ordered_scan(iv, [group, start, ident], index="_ov_idx")
-    iv = checkpoint(iv.select(group, ident, start, end, "_ov_idx"))
-    far = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
-    events = (iv.select(F.col(group).alias("_g"), F.col(start).alias("_t"), F.lit(1).alias("_kind"),
-                        F.col("_ov_idx").alias("_start_idx"), F.lit(None).cast("long").alias("_q_idx"))
-              .unionByName(iv.select(F.col(group).alias("_g"), F.coalesce(F.col(end), far).alias("_t"),
-                                     F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_start_idx"),
-                                     F.col("_ov_idx").alias("_q_idx"))))
-    scanned = ordered_scan(events, ["_g", "_t", "_kind", "_start_idx", "_q_idx"],
-                           running_max={"_hi": F.col("_start_idx")})
-    runs = scanned.where(F.col("_kind") == 0).select(F.col("_q_idx").alias("_ov_idx"), "_hi")
+    iv, runs = _overlap_runs(df, group, ident, start, end)
     runs = runs.where(F.col("_hi") > F.col("_ov_idx"))
-    pairs = (runs.select(F.col("_ov_idx").alias("_i"),
-                         F.explode(F.sequence(F.col("_ov_idx") + 1, F.col("_hi"))).alias("_j")))
+    pairs = runs.select(F.col("_ov_idx").alias("_i"),
+                        F.explode(F.sequence(F.col("_ov_idx") + 1, F.col("_hi"))).alias("_j"))
     left = iv.select(F.col("_ov_idx").alias("_i"), F.col(group), F.col(ident).alias("_id_i"))
     right = iv.select(F.col("_ov_idx").alias("_j"), F.col(ident).alias("_id_j"))
     out = pairs.join(left, "_i").join(right, "_j")
@@ -186,18 +193,5 @@ def overlapping_pairs(df: DataFrame, group: str, ident: str, start: str, end: st
 
 def overlap_counts(df: DataFrame, group: str, ident: str, start: str, end: str) -> DataFrame:
     """Number of overlapping pairs per group, without listing the pairs."""
-    iv = df.select(group, ident, start, end).where(
-        F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start))))
-    iv = checkpoint(ordered_scan(iv, [group, start, ident], index="_ov_idx")
-                    .select(group, start, end, "_ov_idx"))
-    far = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
-    events = (iv.select(F.col(group).alias("_g"), F.col(start).alias("_t"), F.lit(1).alias("_kind"),
-                        F.col("_ov_idx").alias("_start_idx"), F.lit(None).cast("long").alias("_q_idx"))
-              .unionByName(iv.select(F.col(group).alias("_g"), F.coalesce(F.col(end), far).alias("_t"),
-                                     F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_start_idx"),
-                                     F.col("_ov_idx").alias("_q_idx"))))
-    scanned = ordered_scan(events, ["_g", "_t", "_kind", "_start_idx", "_q_idx"],
-                           running_max={"_hi": F.col("_start_idx")})
-    return (scanned.where(F.col("_kind") == 0)
-            .groupBy(F.col("_g").alias(group))
-            .agg(F.sum(F.col("_hi") - F.col("_q_idx")).alias("overlaps")))
+    _, runs = _overlap_runs(df, group, ident, start, end)
+    return runs.groupBy(group).agg(F.sum(F.col("_hi") - F.col("_ov_idx")).alias("overlaps"))
