@@ -67,12 +67,8 @@ JOBS = {
     "assign_work_item_keys": samples.assign_work_item_keys,
 }
 
-# Jobs whose result is approximate or whose keys are open by design are
-# compared on their exact columns only.
+# Approximate jobs are checked against exact values with a tolerance elsewhere.
 APPROXIMATE = {"cycle_time_percentiles", "distinct_items_per_office_month"}
-SURROGATE = {"build_location_dimension": "location_sk", "build_status_dimension": "status_sk",
-             "build_employee_dimension": "staff_sk", "build_manager_dimension": "staff_sk",
-             "build_work_item_dimension": "work_item_sk", "assign_work_item_keys": "work_item_sk"}
 
 
 ROOTS = ["sf0.01", "odd"]
@@ -91,6 +87,4 @@ def test_matches_sql(spark, root, name):
     con = duck(root)
     df = JOBS[name](spark, root)
     sql = load(name)
-    if name in SURROGATE:
-        df = df.drop(SURROGATE[name])
     assert_same_rows(df, con, sql)
