@@ -102,7 +102,8 @@ def legacy_stage(history: DataFrame, items: DataFrame, location_dim: DataFrame,
 
 def legacy_merge(target: DataFrame | None, source: DataFrame) -> DataFrame:
     """Insert, supersede and close as originally written; returns the new fact with ``rn``."""
-    src = source.select(*LEGACY_COLUMNS)
+    # The staged batch feeds every step; materialize it once.
+    src = checkpoint(source.select(*LEGACY_COLUMNS))
     if target is None:
         target = src.limit(0).withColumn("rn", F.lit(None).cast("long"))
     tgt = target.select("rn", *LEGACY_COLUMNS)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.predicates import row_changed
-from dimloom.operators.sequence import dense_keys
+from dimloom.operators.sequence import checkpoint, dense_keys
 from dimloom.specs import DimensionSpec
 
 VALID_FROM, VALID_TO, CURRENT = "valid_from", "valid_to", "is_current"
@@ -62,7 +62,8 @@ def replay_landings(staged: DataFrame, spec: DimensionSpec, landing: str = "land
     action taken for each distinct delivery, and the conflicting keys.
     """
     bk = spec.business_key
-    marked = batch_conflicts(staged, bk, landing, row)
+    # Distinct deliveries feed the dimension, the actions and the conflicts.
+    marked = checkpoint(batch_conflicts(staged, bk, landing, row))
     conflicts = (marked.where("_conflict")
                  .groupBy(bk, landing).agg(F.count(F.lit(1)).alias("distinct_rows")))
     applied = marked.where(~F.col("_conflict")).drop(row, "_conflict", "_rows_in_batch")
@@ -115,7 +116,8 @@ def merge_dimension(target: DataFrame | None, source: DataFrame, spec: Dimension
     as_of = as_of.cast("timestamp_ntz")
     src = source.where(F.col(bk).isNotNull()).select(bk, *attrs).dropDuplicates()
     w = Window.partitionBy(bk)
-    src = src.withColumn("_n", F.count(F.lit(1)).over(w))
+    # The staged batch is read by every branch of the merge; materialize it once.
+    src = checkpoint(src.withColumn("_n", F.count(F.lit(1)).over(w)))
     conflicts = src.where("_n > 1").select(bk).distinct().withColumn("action", F.lit("conflict"))
     src = src.where("_n = 1").drop("_n")
 

@@ -248,3 +248,20 @@ def distinct_items_per_office_month(spark: SparkSession, root: str) -> DataFrame
     rows = history.where(F.col("start_date").isNotNull()).join(known, "location_id", "left_semi")
     return rows.groupBy("location_id", F.trunc(F.to_date("start_date"), "month").alias("month")).agg(
         F.approx_count_distinct("work_item_id", 0.005).alias("items"), F.count(F.lit(1)).alias("rows"))
+
+
+def rejects_per_landing(spark: SparkSession, root: str) -> DataFrame:
+    """State rows rejected per landing and reason, to watch source quality over time."""
+    from dimloom.plans.common import classified_history
+    rej = classified_history(spark, root).where(F.col("reason").isNotNull())
+    return rej.groupBy("landed_at", "reason").agg(F.count(F.lit(1)).alias("rows"),
+                                                  F.count_distinct("work_item_id").alias("items"))
+
+
+def time_in_status_by_office_month(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Hours spent in each status per office and start month; open intervals run to ``as_of``."""
+    fact = intervals(spark, root)
+    secs = _seconds("start_ts", f"coalesce(end_ts, {_ts_sql(as_of)})")
+    return (fact.groupBy("location_id", F.trunc(F.to_date("start_ts"), "month").alias("month"), "status_id")
+            .agg(F.count(F.lit(1)).alias("intervals"), F.count_distinct("work_item_id").alias("items"),
+                 (F.sum(secs) / F.lit(3600.0)).alias("hours")))

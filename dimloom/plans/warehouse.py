@@ -168,3 +168,34 @@ def clear_loaded_landings(spark: SparkSession, root: str, system: WarehouseSpec
                             F.count_if(keep).alias("rows_kept"))
                      .select(F.lit(name).alias("table_name"), "rows_before", "rows_cleared", "rows_kept"))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def legacy_fact_differences(spark: SparkSession, root: str, cut: dt.datetime = LEGACY_CUT) -> DataFrame:
+    """Per work item, the original fact merge against the corrected fact.
+
+    Legacy rows carry work item surrogate keys; they are mapped back to item
+    ids through the work item dimension.  Reports interval and current-row
+    counts on both sides and whether the current status agrees.
+    """
+    from dimloom.plans.common import intervals
+    from dimloom.plans.dimensions import status_dimension, work_item_dimension
+    legacy = fact_merge_legacy(spark, root, cut)
+    raw = _raw(spark, root)
+    items = work_item_dimension(spark, root).select(
+        "work_item_sk", F.col("source_work_item_id").cast("long").alias("work_item_id"))
+    statuses = status_dimension(raw["statuses"]).select(
+        "status_sk", F.col("source_status_id").cast("short").alias("legacy_status_id"))
+    old = (legacy.join(items, "work_item_sk").join(statuses, "status_sk", "left")
+           .groupBy("work_item_id").agg(
+               F.count(F.lit(1)).alias("legacy_intervals"),
+               F.count_if("snapshot_current").alias("legacy_current_rows"),
+               F.max(F.when(F.col("snapshot_current"), F.col("legacy_status_id"))).alias("legacy_status_id")))
+    new = intervals(spark, root).groupBy("work_item_id").agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.max(F.when(F.col("is_current"), F.col("status_id"))).alias("status_id"))
+    j = new.join(old, "work_item_id", "full")
+    return j.select("work_item_id", F.coalesce("intervals", F.lit(0)).alias("intervals"),
+                    F.coalesce("legacy_intervals", F.lit(0)).alias("legacy_intervals"),
+                    F.coalesce("legacy_current_rows", F.lit(0)).alias("legacy_current_rows"),
+                    "status_id", "legacy_status_id",
+                    F.col("status_id").eqNullSafe(F.col("legacy_status_id")).alias("same_current_status"))

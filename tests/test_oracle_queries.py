@@ -65,6 +65,8 @@ JOBS = {
     "initial_history_from_items": samples.initial_history_from_items,
     "sample_work_item_rules": samples.sample_work_item_rules,
     "assign_work_item_keys": samples.assign_work_item_keys,
+    "rejects_per_landing": reports.rejects_per_landing,
+    "time_in_status_by_office_month": reports.time_in_status_by_office_month,
 }
 
 # Approximate jobs are checked against exact values with a tolerance elsewhere.
