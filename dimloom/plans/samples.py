@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.keys import ts_lit
 from dimloom.functions.predicates import first_digit
+from dimloom.operators.relational import fold_text
 from dimloom.operators.sequence import dense_keys
 from dimloom.plans.common import tables
 
@@ -32,18 +33,19 @@ def numbered_lookup(values: DataFrame, column: str, as_of: dt.datetime, user: st
 def role_lookup_from_names(spark: SparkSession, root: str, as_of: dt.datetime = LOOKUP_AS_OF) -> DataFrame:
     """Role names folded for case and trailing blanks, numbered as a lookup."""
     (roles,) = tables(spark, root, "staff_roles")
-    forms = roles.where(F.col("role").isNotNull()).select(
-        F.lower(F.regexp_replace("role", r" +$", "")).alias("role_name"))
+    forms = roles.where(F.col("role").isNotNull()).select(fold_text(F.col("role")).alias("role_name"))
     keyed = numbered_lookup(forms, "role_name", as_of, "loader", "role_number")
     return keyed.select("role_name", F.col("role_number").cast("int"), F.col("_rows").cast("long").alias("role_ids"),
                         "created_date", "created_by")
 
 
-def top_percent(df: DataFrame, order: list[str], pct: float) -> DataFrame:
-    """The first ceil(n * pct / 100) rows in ``order``."""
+def top_percent(df: DataFrame, order: list[str], pct: float, highest: bool = False) -> DataFrame:
+    """The first ceil(n * pct / 100) rows in ``order`` (the last ones with ``highest``)."""
     n = df.count()
     keep = math.ceil(n * pct / 100)
-    return dense_keys(df, order, "_rank").where(F.col("_rank") <= keep).drop("_rank")
+    ranked = dense_keys(df, order, "_rank")
+    kept = ranked.where(F.col("_rank") > n - keep) if highest else ranked.where(F.col("_rank") <= keep)
+    return kept.drop("_rank")
 
 
 def staff_sample_top_percent(spark: SparkSession, root: str, pct: float = 49) -> DataFrame:

@@ -88,7 +88,8 @@ def load_landing(raw: dict[str, DataFrame], prior: dict[str, DataFrame], landing
 
     new: dict[str, DataFrame] = {}
     actions: list[DataFrame] = []
-    for name, spec in (("employee", EMPLOYEE_SPEC), ("manager", STAFF_SPEC), ("work_item", WORK_ITEM_SPEC)):
+    # Managers merge before employees, who refer to them.
+    for name, spec in (("manager", STAFF_SPEC), ("employee", EMPLOYEE_SPEC), ("work_item", WORK_ITEM_SPEC)):
         new[name], act = merge_dimension(prior[name], staged_batch(staged[name], spec), spec, as_of)
         actions.append(act.groupBy("action").count().select(F.lit(name).alias("table_name"), "action", "count"))
     new["location"], _ = merge_dimension(prior["location"], stage_locations(raw["offices"]), LOCATION_SPEC, as_of)

@@ -118,3 +118,15 @@ def conform(df: DataFrame, schema: T.StructType, defaults: Mapping[str, Column]
 def literal_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
     """A small lookup given as literal rows."""
     return spark.createDataFrame(rows, schema)
+
+
+def ingest_raw(df: DataFrame, root: str, name: str, landed_at: Column, mode: str = "append") -> DataFrame:
+    """Land rows from another source as one batch of a landing table.
+
+    The rows are conformed to the table's schema (missing columns NULL) and
+    stamped with ``landed_at``; the batch is appended to the table's folder.
+    """
+    schema = LANDING_SCHEMAS[name]
+    rows = conform(df, schema, {"landed_at": landed_at})
+    rows.write.mode(mode).parquet(table_path(root, name))
+    return rows
