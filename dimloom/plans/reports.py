@@ -265,3 +265,17 @@ def time_in_status_by_office_month(spark: SparkSession, root: str, as_of: dt.dat
     return (fact.groupBy("location_id", F.trunc(F.to_date("start_ts"), "month").alias("month"), "status_id")
             .agg(F.count(F.lit(1)).alias("intervals"), F.count_distinct("work_item_id").alias("items"),
                  (F.sum(secs) / F.lit(3600.0)).alias("hours")))
+
+
+def status_dwell_percentiles(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Approximate median and 90th percentile hours per status visit, per office and status.
+
+    Shows where work waits; open intervals count up to ``as_of``.
+    """
+    fact = intervals(spark, root)
+    hours = _seconds("start_ts", f"coalesce(end_ts, {_ts_sql(as_of)})") / F.lit(3600.0)
+    q = F.percentile_approx(hours, [0.5, 0.9], 10000)
+    return (fact.groupBy("location_id", "status_id")
+            .agg(F.count(F.lit(1)).alias("visits"), q.alias("_q"))
+            .select("location_id", "status_id", "visits", F.col("_q")[0].alias("p50_hours"),
+                    F.col("_q")[1].alias("p90_hours")))

@@ -43,3 +43,26 @@ def test_cycle_time_percentiles_within_rank_tolerance(spark, sf01):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_status_dwell_percentiles_within_rank_tolerance(spark, sf01):
+    from dimloom.plans.sql import load
+    got = {(r.location_id, r.status_id): r for r in reports.status_dwell_percentiles(spark, sf01).collect()}
+    sql = load("time_in_status_per_item").split("SELECT work_item_id, status_id, count(*)")[0]
+    rows = duck(sf01).sql(sql + """
+        SELECT location_id, status_id,
+               date_diff('second', start_ts, COALESCE(end_ts, TIMESTAMP '2025-01-01 00:00:00')) / 3600.0 AS h
+        FROM fact""").fetchall()
+    by = {}
+    for loc, st, h in rows:
+        by.setdefault((loc, st), []).append(h)
+    assert set(by) == set(got)
+    for key, values in by.items():
+        values.sort()
+        n = len(values)
+        r = got[key]
+        assert r.visits == n
+        for q, v in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1

@@ -145,3 +145,28 @@ def test_work_item_dimension_matches_sequential_replay(spark, sf01):
     assert got == want
     current = got_df.groupBy("source_work_item_id").agg(F.count_if("is_current").alias("n"))
     assert current.where("n != 1").count() == 0
+
+
+def test_employee_dimension_matches_sequential_replay(spark, sf01):
+    staff = pd.read_parquet(os.path.join(sf01, "staff_employees.parquet"))
+    items = pd.read_parquet(os.path.join(sf01, "work_items.parquet"))
+    roles = pd.read_parquet(os.path.join(sf01, "staff_roles.parquet")).set_index("role_id")["role"].to_dict()
+    assigned = set(zip(items.landed_at, items.assigned_to))
+    keep = [(l, s) in assigned for l, s in zip(staff.landed_at, staff.staff_id)]
+    staff = staff[staff.staff_id.notna() & (staff.forename.map(_letter) | staff.surname.map(_letter)) & keep].copy()
+    staff["_raw"] = staff.apply(lambda r: tuple(_norm(x) for x in r), axis=1)
+    staff["staff_name"] = [_name(f, s) for f, s in zip(staff.forename, staff.surname)]
+    staff["role_name"] = staff.role.map(lambda r: roles.get(r) if pd.notna(r) else None)
+    staff["sd"] = staff.start_date.map(lambda t: None if pd.isna(t) else t.date())
+    staff["ed"] = staff.end_date.map(lambda t: None if pd.isna(t) else t.date())
+    staff["image_url"] = staff.image_url.map(_norm)
+    staff["active"] = [pd.isna(e) or pd.Timestamp(e.date()) > l for e, l in zip(staff.end_date, staff.landed_at)]
+    expected = replay_sequentially(staff, "staff_id", ["image_url"], ["staff_name", "role_name", "sd", "ed"],
+                                   ["active"])
+    want = {(str(int(k)), _norm(v["valid_from"]), _norm(v["valid_to"]), v["staff_name"], v["role_name"], v["sd"],
+             v["ed"], v["image_url"], bool(v["active"])) for k, vs in expected.items() for v in vs}
+    got_df = dimensions.employee_dimension(spark, sf01)
+    got = {(r.source_staff_id, r.valid_from, r.valid_to, r.staff_name, r.role, r.start_date, r.end_date, r.image_url,
+            r.is_active) for r in got_df.collect()}
+    assert got == want
+    assert got_df.where(F.col("manager_id").isNotNull()).count() == 0
