@@ -54,3 +54,34 @@ def state_sequence_numbers(spark: SparkSession, root: str) -> DataFrame:
             .select("work_item_id", "start_ts", "status_id",
                     (F.col("position") - F.col("_first") + 1).cast("int").alias("seq"),
                     F.col("intervals").cast("int").alias("intervals"), "latest_start"))
+
+
+def state_fact_with_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The fact in star-schema form: surrogate keys of the versions valid when each interval began.
+
+    Work item and employee keys come from the version valid at the interval's
+    start (the earliest version if the member landed later); status and
+    office keys from their single-batch dimensions; -1 marks a member with no
+    version.
+    """
+    from dimloom.operators.relational import resolve_as_of
+    from dimloom.plans.dimensions import (employee_dimension, location_dimension, status_dimension,
+                                          work_item_dimension)
+    statuses, offices = tables(spark, root, "statuses", "offices")
+    fact = intervals(spark, root)
+    key = ["work_item_id", "start_ts", "status_id"]
+    fact = fact.withColumn("_item", F.col("work_item_id").cast("string")) \
+        .withColumn("_staff", F.col("staff_id").cast("string")) \
+        .withColumn("_status", F.col("status_id").cast("string")) \
+        .withColumn("_office", F.col("location_id").cast("string"))
+    fact = resolve_as_of(fact, key, "_item", "start_ts", work_item_dimension(spark, root), "source_work_item_id",
+                         "work_item_sk", "work_item_sk")
+    fact = resolve_as_of(fact, key, "_staff", "start_ts", employee_dimension(spark, root), "source_staff_id",
+                         "staff_sk", "staff_sk")
+    fact = resolve_as_of(fact, key, "_status", "start_ts", status_dimension(statuses), "source_status_id",
+                         "status_sk", "status_sk")
+    fact = resolve_as_of(fact, key, "_office", "start_ts", location_dimension(offices), "source_location_id",
+                         "location_sk", "location_sk")
+    return fact.select("work_item_id", "start_ts", "status_id", "work_item_sk", "staff_sk", "status_sk",
+                       "location_sk", "start_date_key", "start_time_key", "end_date_key", "end_time_key",
+                       "is_current")

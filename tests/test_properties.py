@@ -75,3 +75,16 @@ def test_ingest_raw_appends_a_conformed_batch(spark):
     ingest_raw(src, root, "priorities", landed)
     back = read_landing(spark, root, "priorities").collect()
     assert [(r.priority_id, r.description) for r in back] == [(7, "Urgent")]
+
+
+def test_as_of_keys_pick_the_valid_version(spark):
+    from dimloom.operators.relational import resolve_as_of
+    d = dt.datetime
+    dim = spark.createDataFrame([("a", 1, d(2024, 1, 1), d(2024, 2, 1)), ("a", 2, d(2024, 2, 1), None),
+                                 ("b", 3, d(2024, 3, 1), None)],
+                                "k string, sk long, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    rows = spark.createDataFrame([(1, "a", d(2024, 1, 15)), (2, "a", d(2024, 2, 1)), (3, "a", d(2023, 6, 1)),
+                                  (4, "b", d(2024, 1, 1)), (5, "c", d(2024, 1, 1))],
+                                 "id long, k string, ts timestamp_ntz")
+    got = {(r.id, r.sk_out) for r in resolve_as_of(rows, ["id"], "k", "ts", dim, "k", "sk", "sk_out").collect()}
+    assert got == {(1, 1), (2, 2), (3, 1), (4, 3), (5, -1)}
