@@ -25,14 +25,20 @@ from dimloom.operators.sequence import checkpoint, dense_keys
 PRIOR_LANDING = "0001-01-01 00:00:00"
 
 
-def merge_fact(prior: DataFrame | None, batch_clean: DataFrame, assignees: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_fact(prior: DataFrame | None, batch_clean: DataFrame, assignees: DataFrame,
+               refresh: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Return (new fact, late rows) after merging clean deliveries of a batch.
 
-    ``prior`` rows re-enter as deliveries landed before the batch, so the
-    fold, the end capping and the current flag are recomputed for touched
-    items only.
+    ``prior`` rows of touched items re-enter as deliveries landed before the
+    batch, so the fold, the end capping and the current flag are recomputed
+    for those items only.  Items in ``refresh`` (work_item_id), such as items
+    whose header landed in this batch, are re-folded too so they pick up a
+    new assignee.
     """
-    touched = batch_clean.select("work_item_id").distinct()
+    touched = batch_clean.select("work_item_id")
+    if refresh is not None:
+        touched = touched.unionByName(refresh.select("work_item_id"))
+    touched = touched.distinct()
     deliveries = batch_clean.select("state_history_id", "work_item_id", "status_id", "location_id", "start_date",
                                     "end_date", "landed_at")
     if prior is not None:

@@ -34,6 +34,8 @@ WORK_ITEM_SYSTEM = WarehouseSpec(
     dimensions=(EMPLOYEE_SPEC, STAFF_SPEC, WORK_ITEM_SPEC, LOCATION_SPEC, STATUS_SPEC),
 )
 LEGACY_CUT = dt.datetime(2024, 1, 1)
+LATE_COLUMNS = ["state_history_id", "work_item_id", "status_id", "location_id", "start_date", "end_date",
+                "landed_at"]
 
 
 def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -70,9 +72,11 @@ def warehouse_before(raw: dict[str, DataFrame], landing: dt.datetime) -> dict[st
         "status": merge_dimension(None, stage_statuses(raw["statuses"]), STATUS_SPEC, ts_lit(first))[0],
     }
     assignees = item_assignees(rows["work_items"])
-    clean = clean_rows(classify_history(rows["state_history"], raw["statuses"], raw["offices"], assignees))
-    decided = accept_in_landing_order(clean)
+    classified = classify_history(rows["state_history"], raw["statuses"], raw["offices"], assignees)
+    decided = accept_in_landing_order(clean_rows(classified))
     out["fact"] = build_intervals(decided.where("accepted").drop("accepted")).select(*FACT_COLUMNS)
+    out["rejects"] = rejects(classified)
+    out["late"] = decided.where(~F.col("accepted")).select(*LATE_COLUMNS)
     return out
 
 
@@ -97,10 +101,19 @@ def load_landing(raw: dict[str, DataFrame], prior: dict[str, DataFrame], landing
 
     items_so_far = raw["work_items"].where(F.col("landed_at") <= as_of)
     assignees = item_assignees(items_so_far)
-    classified = classify_history(rows["state_history"], raw["statuses"], raw["offices"], assignees)
-    new["fact"], late = merge_fact(prior["fact"], clean_rows(classified), assignees)
-    new["rejects"] = rejects(classified)
-    new["late"] = late
+    arrived = rows["work_items"].select("work_item_id").distinct()
+    # State rows rejected earlier only because their work item had not landed
+    # are retried once it lands.
+    retry = prior["rejects"].where(F.col("reason") == "unknown_item").join(arrived, "work_item_id", "left_semi") \
+        .drop("reason")
+    batch = rows["state_history"].unionByName(retry)
+    classified = classify_history(batch, raw["statuses"], raw["offices"], assignees)
+    new["fact"], late = merge_fact(prior["fact"], clean_rows(classified), assignees, refresh=arrived)
+    still_rejected = prior["rejects"].join(retry.select("state_history_id", "landed_at").distinct(),
+                                           ["state_history_id", "landed_at"], "left_anti")
+    new_rejects = rejects(classified)
+    new["rejects"] = still_rejected.select(*new_rejects.columns).unionByName(new_rejects)
+    new["late"] = prior["late"].select(*LATE_COLUMNS).unionByName(late.select(*LATE_COLUMNS))
 
     written = {name: write_table(df, f"{version_dir}/{name}") for name, df in new.items()}
     counts = [df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("table_name"),
