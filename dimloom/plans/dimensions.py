@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.keys import ts_lit
-from dimloom.functions.predicates import active_flag, full_name, has_letter
+from dimloom.functions.predicates import active_flag, full_name, has_letter, legacy_active_flag
 from dimloom.operators.intervals import latest_per_key
 from dimloom.operators.scd import ReplayResult, merge_dimension, replay_landings
 from dimloom.operators.sequence import overlap_counts
@@ -46,12 +46,14 @@ WORK_ITEM_COLUMNS = ["work_item_sk", "source_work_item_id", "start_date", "targe
 
 
 def stage_staff(staff: DataFrame, roles: DataFrame, assigned: DataFrame | None = None,
-                with_manager: bool = False) -> DataFrame:
+                with_manager: bool = False, legacy: bool = False) -> DataFrame:
     """Staff deliveries reshaped to dimension columns.
 
     Rows need a staff id and a letter in the forename or surname; with
     ``assigned`` (landed_at, staff_id) only staff assigned work in the same
-    landing are kept.
+    landing are kept.  ``legacy=True`` reproduces the original staging: the
+    active flag uses a far-future default end, and ``manager_id`` holds the
+    employee's own source id.
     """
     rows = staff.where(F.col("staff_id").isNotNull() & (has_letter(F.col("forename")) | has_letter(F.col("surname"))))
     if assigned is not None:
@@ -64,10 +66,10 @@ def stage_staff(staff: DataFrame, roles: DataFrame, assigned: DataFrame | None =
         "image_url": F.col("image_url"),
         "start_date": F.to_date("start_date"),
         "end_date": F.to_date("end_date"),
-        "is_active": active_flag(F.to_date("end_date"), F.col("landed_at")),
+        "is_active": (legacy_active_flag if legacy else active_flag)(F.to_date("end_date"), F.col("landed_at")),
     }
     if with_manager:
-        cols["manager_id"] = F.lit(None).cast("long")
+        cols["manager_id"] = F.col("staff_id").cast("long") if legacy else F.lit(None).cast("long")
     return rows.select("staff_id", "landed_at", "_row", *[v.alias(k) for k, v in cols.items()])
 
 

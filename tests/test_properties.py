@@ -88,3 +88,19 @@ def test_as_of_keys_pick_the_valid_version(spark):
                                  "id long, k string, ts timestamp_ntz")
     got = {(r.id, r.sk_out) for r in resolve_as_of(rows, ["id"], "k", "ts", dim, "k", "sk", "sk_out").collect()}
     assert got == {(1, 1), (2, 2), (3, 1), (4, 3), (5, -1)}
+
+
+def test_legacy_staff_staging(spark):
+    from dimloom.plans.dimensions import stage_staff
+    d = dt.datetime
+    staff = spark.createDataFrame(
+        [(5, "Ann", "Lee", "AL", 1, None, 1, d(2020, 1, 1), None, d(2024, 1, 2, 2)),
+         (6, "---", None, None, 1, None, 1, d(2020, 1, 1), None, d(2024, 1, 2, 2)),
+         (7, "Bo", None, None, 9, None, 1, d(2020, 1, 1), d(2023, 5, 1), d(2024, 1, 2, 2))],
+        "staff_id long, forename string, surname string, initials string, role int, image_url string, "
+        "location int, start_date timestamp_ntz, end_date timestamp_ntz, landed_at timestamp_ntz")
+    roles = spark.createDataFrame([(1, "Clerk")], "role_id int, role string")
+    rows = {r.staff_id: r for r in stage_staff(staff, roles, with_manager=True, legacy=True).collect()}
+    assert set(rows) == {5, 7}
+    assert (rows[5].staff_name, rows[5].role, rows[5].is_active, rows[5].manager_id) == ("Ann Lee", "Clerk", True, 5)
+    assert (rows[7].staff_name, rows[7].role, rows[7].is_active) == ("Bo", None, False)
