@@ -40,3 +40,17 @@ def test_incremental_load_equals_full_rebuild(spark, data_dir, data):
 def test_load_refuses_a_landing_that_is_not_ready(spark, sf001):
     with pytest.raises(RuntimeError):
         W.load_warehouse_batch(spark, sf001, landing=dt.datetime(1999, 1, 1))
+
+
+def test_clear_loaded_landings_keeps_only_unloaded_rows(spark, sf001):
+    before = {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")).count()
+              for n in W.WORK_ITEM_SYSTEM.required_landings}
+    cut = dt.datetime(2024, 6, 1)
+    report = {r.table_name: r for r in W.clear_loaded_landings(spark, sf001, loaded_through=cut).collect()}
+    assert set(report) == set(W.WORK_ITEM_SYSTEM.required_landings)
+    for name, r in report.items():
+        assert r.rows_before == before[name] == r.rows_cleared + r.rows_kept
+        raw = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        assert r.rows_kept == raw.where(raw.landed_at > cut).count()
+    # The input tables are untouched.
+    assert {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")).count() for n in before} == before
