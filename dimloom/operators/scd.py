@@ -157,7 +157,10 @@ def merge_dimension(target: DataFrame | None, source: DataFrame, spec: Dimension
     inserts = classified.where(F.col("action").isin("insert", "version"))
     max_sk = target.agg(F.max(sk)).first()[0] or 0
     inserts = inserts.withColumn("_order", F.when(F.col("action") == "insert", 0).otherwise(1))
-    inserts = dense_keys(inserts, ["_order", bk], sk, start=int(max_sk))
+    if inserts.isEmpty():
+        inserts = inserts.withColumn(sk, F.lit(None).cast("long"))
+    else:
+        inserts = dense_keys(inserts, ["_order", bk], sk, start=int(max_sk))
     new_rows = inserts.select(sk, bk, *attrs, as_of.cast("timestamp_ntz").alias(VALID_FROM),
                               F.lit(None).cast("timestamp_ntz").alias(VALID_TO), F.lit(True).alias(CURRENT))
     result = updated.select(*new_rows.columns).unionByName(new_rows)
