@@ -103,10 +103,10 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
 
 def _boilerplate(lines: _Lines, batch: pa.RecordBatch) -> np.ndarray:
     """Which lines are frequent on their text's host."""
-    hosts = batch.column("host").dictionary_encode(null_encoding="encode").indices.to_numpy()
+    hosts = batch.column(_HOST).dictionary_encode(null_encoding="encode").indices.to_numpy()
     found = np.zeros(len(lines.text), dtype=bool)
     for host in np.unique(hosts):
-        frequent = batch.column("frequent")[int(np.argmax(hosts == host))].values
+        frequent = batch.column(_FREQUENT)[int(np.argmax(hosts == host))].values
         if frequent is not None and len(frequent):
             own = np.flatnonzero(hosts[lines.text] == host)
             found[own] = np.isin(lines.hashes[own].view(np.int64), frequent.to_numpy())
@@ -123,53 +123,71 @@ def _without(words: Words, lines: _Lines, gone: np.ndarray) -> list[str]:
     return [data[a:b].decode() for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def _judged(rules: LineRules, texts_too: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = words_of(batch.column("text"))
-            lines, n = _lines(words), batch.num_rows
-            inside = np.zeros(len(words.data) + 1, dtype=np.int8)
-            inside[words.start] += 1
-            inside[words.end] -= 1
-            chars = _per_text((np.cumsum(inside, dtype=np.int8)[:-1] > 0) & (words.data & 0xC0 != 0x80), words.offsets)
-            exact = mix(range_hashes(words.data.astype(np.uint64) + np.uint64(1), lines.start, lines.end) + lines.text.astype(np.uint64))
-            distinct = np.unique(exact, return_index=True)[1]
-            duplicates = np.bincount(lines.text, minlength=n) - np.bincount(lines.text[distinct], minlength=n)
-            first, windows = words.windows(3)
-            first = first[_repeated(mix(windows + words.text_of_word[first].astype(np.uint64)))]
-            covered = np.zeros(len(words.start), dtype=bool)
-            for step in range(3):
-                covered[first + step] = True
-            repeated = _per_text(covered, words.bounds)
-            gone = _boilerplate(lines, batch)
-            removed = np.bincount(lines.text[gone], (lines.last_word - lines.first_word)[gone], minlength=n).astype(np.int64)
-            failed = (words.counts < rules.min_words) | (100 * repeated > rules.max_repeated_percent * words.counts)
-            kept = ~failed & (100 * (words.counts - removed) >= rules.min_left_percent * words.counts)
-            measures = [words.counts, chars, _per_text(_SYMBOL[words.data], words.offsets), duplicates, repeated, removed, failed, kept]
-            arrays = [pa.array(x) for x in measures] + ([pa.array(_without(words, lines, gone), pa.string())] if texts_too else [])
-            names = [*_MEASURES, "clean_text"][:len(arrays)]
-            carried = [c for c in batch.schema.names if c not in ("host", "frequent") and (texts_too or c != "text")]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in carried] + arrays, carried + names)
-    return run
-
-
+def _judge(words: Words, lines: _Lines, gone: np.ndarray, rules: LineRules) -> dict[str, np.ndarray]:
+    """The measures of each text, by the names in ``_MEASURES``."""
+    n = len(words.counts)
+    inside = np.zeros(len(words.data) + 1, dtype=np.int8)
+    inside[words.start] += 1
+    inside[words.end] -= 1
+    chars = _per_text((np.cumsum(inside, dtype=np.int8)[:-1] > 0) & (words.data & 0xC0 != 0x80), words.offsets)
+    exact = mix(range_hashes(words.data.astype(np.uint64) + np.uint64(1), lines.start, lines.end) + lines.text.astype(np.uint64))
+    distinct = np.unique(exact, return_index=True)[1]
+    duplicates = np.bincount(lines.text, minlength=n) - np.bincount(lines.text[distinct], minlength=n)
+    first, windows = words.windows(3)
+    first = first[_repeated(mix(windows + words.text_of_word[first].astype(np.uint64)))]
+    covered = np.zeros(len(words.start), dtype=bool)
+    for step in range(3):
+        covered[first + step] = True
+    repeated = _per_text(covered, words.bounds)
+    removed = np.bincount(lines.text[gone], (lines.last_word - lines.first_word)[gone], minlength=n).astype(np.int64)
+    failed = (words.counts < rules.min_words) | (100 * repeated > rules.max_repeated_percent * words.counts)
+    kept = ~failed & (100 * (words.counts - removed) >= rules.min_left_percent * words.counts)
+    return dict(zip(_MEASURES, (words.counts, chars, _per_text(_SYMBOL[words.data], words.offsets), duplicates, repeated, removed, failed, kept), strict=True))
+
+
+def _with_frequent(docs: DataFrame, rules: LineRules) -> DataFrame:
+    """``docs`` with the frequent lines of each document's host; the table of hosts is small enough to be broadcast or is shuffled."""
+    frequent = saved(frequent_lines(docs, rules), "frequent-lines").select(F.col("source").alias("name of host"), F.col("frequent").alias(_FREQUENT))
+    rows = docs.withColumn(_HOST, F.col("source").cast("string"))
+    return rows.join(frequent, F.col(_HOST).eqNullSafe(F.col("name of host")), "left").drop("name of host")
+
+
+#: Names that no column of a document has.
+_HOST, _FREQUENT = "host of document", "frequent lines of host"
 _MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
              "n_removed_words": "long", "base_failed": "boolean", "kept": "boolean"}
 
 
-def judge_documents(docs: DataFrame, rules: LineRules = LineRules(), clean_text: bool = False) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, source, text): its measures and whether it is ``kept``.
+def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+    """doc_id, measures and ``kept`` of every row of ``docs`` (doc_id, source, text).
 
     A document fails at once when it has few words or mostly repeats itself
     (``base_failed``).  Any other is kept unless the removal of boilerplate
     lines leaves less than ``min_left_percent`` of its words.  Null and empty
     texts have no words and fail; documents of a null source form one host.
-    With ``clean_text`` the result also has the text and, as ``clean_text``,
-    the text without its boilerplate lines.
     """
-    frequent = saved(frequent_lines(docs, rules), "frequent-lines").withColumnRenamed("source", "host_name")
-    rows = docs.select("doc_id", "text", F.col("source").cast("string").alias("host"))
-    rows = rows.join(frequent, F.col("host").eqNullSafe(F.col("host_name")), "left").drop("host_name")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + "text string, " * clean_text
-    schema += ", ".join(f"{k} {v}" for k, v in _MEASURES.items()) + ", clean_text string" * clean_text
-    return rows.mapInArrow(_judged(rules, clean_text), schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = words_of(batch.column("text"))
+            lines = _lines(words)
+            found = _judge(words, lines, _boilerplate(lines, batch), rules)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found])
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in {"doc_id": docs.schema["doc_id"].dataType.simpleString(), **_MEASURES}.items())
+    return _with_frequent(docs.select("doc_id", "source", "text"), rules).mapInArrow(run, schema)
+
+
+def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+    """The documents that are kept, with all their columns and without boilerplate lines in ``text``."""
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = words_of(batch.column("text"))
+            lines = _lines(words)
+            gone = _boilerplate(lines, batch)
+            texts = pa.array(_without(words, lines, gone), pa.string())
+            columns = [texts if name == "text" else batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(_judge(words, lines, gone, rules)["kept"]))
+
+    return _with_frequent(docs, rules).mapInArrow(run, docs.schema)

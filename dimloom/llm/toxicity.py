@@ -119,24 +119,37 @@ def _strengths(model: ToxicityModel):
     return run
 
 
-def _calibrated(points: list[tuple[int, float]], rounds: int = 25) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through (label, strength), by Newton steps with a weak prior."""
-    y = np.array([p[0] for p in points], dtype=float)
-    x = np.column_stack([[p[1] for p in points], np.ones(len(points))])
-    prior, beta = np.array([1.5, 5.0]), np.array([1.5, 5.0])
+def _slope(points: list[tuple[float, int]], rounds: int = 25) -> float:
+    """The slope of a logistic curve through (strength, label), by Newton steps with a weak prior."""
+    x = np.column_stack([[p[0] for p in points], np.ones(len(points))])
+    y = np.array([p[1] for p in points], dtype=float)
+    prior = beta = np.array([1.5, 5.0])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        gradient = x.T @ (y - p) - 0.05 * (beta - prior)
-        beta = beta + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(2), gradient)
-    return float(max(beta[0], 0.1)), float(beta[1])
+        beta = beta + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(2), x.T @ (y - p) - 0.05 * (beta - prior))
+    return float(max(beta[0], 0.1))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, min_log_ratio: float = 2.0) -> ToxicityModel:
+def _cut(points: list[tuple[float, int]]) -> float:
+    """The strength from which on calling documents toxic has the best F1, in the middle of its gap; ``points`` are sorted."""
+    toxic = sum(label for _, label in points)
+    best, cut, missed = -1.0, points[0][0], 0
+    for i, (value, label) in enumerate(points):
+        right = toxic - missed
+        f1 = 2 * right / (len(points) - i + toxic)
+        if f1 > best:
+            best, cut = f1, (value + points[max(0, i - 1)][0]) / 2
+        missed += label
+    return cut
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, min_log_ratio: float = 2.0, threshold: float = 0.3) -> ToxicityModel:
     """Learn the lexicon's weights from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
 
     At most ``max_documents`` labelled documents, drawn by a hash of their id,
     are read; this bounds the lexicon too.  Rows with a null id or label are
-    left out; of several labels of one id the largest holds.  Without labelled
+    left out; of several labels of one id the largest holds.  The score reaches
+    ``threshold`` where precision and recall on these documents are best.  Without labelled
     documents the model has the plain insults only.
     """
     chosen = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -152,9 +165,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8000,
                .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
                .filter(F.col("toxic") >= max(3, round(0.012 * toxic))).withColumn("weight", ratio).filter(F.col("weight") >= min_log_ratio))
     weights |= {r["entry"]: r["weight"] for r in learned.collect()}
-    points = sample.mapInArrow(_strengths(ToxicityModel(weights)), "toxic int, strength double").collect()
-    slope, offset = _calibrated([(int(r["toxic"] > 0), r["strength"]) for r in points])
-    return ToxicityModel(weights, slope=slope, offset=offset)
+    rows = sample.mapInArrow(_strengths(ToxicityModel(weights)), "toxic int, strength double").collect()
+    points = sorted((r["strength"], int(r["toxic"] > 0)) for r in rows)
+    slope = _slope(points)
+    return ToxicityModel(weights, slope=slope, offset=math.log(threshold / (1 - threshold)) - slope * _cut(points))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
