@@ -11,19 +11,21 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
     """node and component (its smallest node) of all nodes of ``links`` (a, b); nodes of no other link than to themselves are left out.
 
     Each round links every node's larger neighbours, then its smaller ones, to
-    the smallest node around it, until nothing changes.
+    the smallest node around it, until every component is a star.
     """
     links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct(), name)
-    before = None
-    while True:
+    while not _are_stars(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a > b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a")
         links = saved(smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", F.col("least").alias("b"))).filter("a > b").distinct(), name)
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())
-        before = state
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour or larger ones only."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 1 or up = 1 and down = 1").isEmpty()
