@@ -59,17 +59,13 @@ def history_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_date_dimension(spark: SparkSession, root: str, legacy: bool = False) -> DataFrame:
-    """The full date dimension, 1970 through 2050 (further if the data runs later).
+    """The full date dimension, 1970 through 2050; later dates have the unknown member's key.
 
     Relative columns count from the day of the latest state landing.
     """
     (history,) = tables(spark, root, "state_history")
-    bounds = history.agg(F.max(F.to_date("landed_at")).alias("as_of"),
-                         F.max(F.greatest(rounded_date(F.col("start_date")),
-                                          rounded_date(F.col("end_date")))).alias("last")).first()
-    as_of = bounds["as_of"] or RELATIVE_AS_OF
-    end = max(cal.UNKNOWN_DATE, (bounds["last"] or cal.CALENDAR_END) + dt.timedelta(days=1))
-    dim = date_attributes(date_spine(spark, cal.CALENDAR_START, end), F.lit(as_of), legacy)
+    as_of = history.agg(F.max(F.to_date("landed_at"))).first()[0] or RELATIVE_AS_OF
+    dim = date_attributes(date_spine(spark), F.lit(as_of), legacy)
     return add_unknown_date(dim)
 
 

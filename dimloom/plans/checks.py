@@ -79,8 +79,8 @@ def check_systems_ready(spark: SparkSession, root: str) -> DataFrame:
 def check_interval_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of raw state intervals of one item that overlap in time."""
     (h,) = tables(spark, root, "state_history")
-    iv = h.where(F.col("start_date").isNotNull()).groupBy("work_item_id", "state_history_id").agg(
-        F.min("start_date").alias("_start"), F.max("end_date").alias("_end"))
+    iv = h.groupBy("work_item_id", "state_history_id").agg(
+        F.min("start_date").alias("_start"), F.max("end_date").alias("_end")).where(F.col("_start").isNotNull())
     return overlapping_pairs(iv, "work_item_id", "state_history_id", "_start", "_end")
 
 

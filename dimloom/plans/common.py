@@ -1,9 +1,9 @@
 """Shared staging for the work-item jobs.
 
 The timespan fact and the replayed dimensions feed many reports.  Within a
-session each is built once per landing folder and written as a table under
-the shared scratch folder; later jobs read that table, as reports read a
-warehouse table, instead of rebuilding it from the landings.
+session each is built once for each state of a landing folder and written as a
+table under the shared scratch folder; later jobs read that table, as reports
+read a warehouse table, until rows land or change.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dimloom.operators.intervals import (FACT_COLUMNS, build_intervals, classify_history, clean_rows,
                                           item_assignees)
 from dimloom.session import new_output_dir
-from dimloom.sources.landing import read_landing
+from dimloom.sources.landing import landing_state, read_landing
 
-_WRITTEN: dict[tuple[str, str, str], str] = {}
+_WRITTEN: dict[tuple[str, str, str, str], str] = {}
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -25,8 +25,8 @@ def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def written_table(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()`` written once per session and landing folder, then read back."""
-    key = (spark.sparkContext.applicationId, root, name)
+    """``build()`` written once per session and state of the landing folder, then read back."""
+    key = (spark.sparkContext.applicationId, root, landing_state(spark, root), name)
     path = _WRITTEN.get(key)
     if path is None:
         path = new_output_dir(spark, f"tables/{name}")

@@ -96,6 +96,18 @@ def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def landing_state(spark: SparkSession, root: str) -> str:
+    """Files, bytes and last change of every landing table under ``root``; it differs once rows land."""
+    state = []
+    for name in LANDING_SCHEMAS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            content = files.getContentSummary(path)
+            state.append(f"{name}:{content.getFileCount()}:{content.getLength()}:{files.getFileStatus(path).getModificationTime()}")
+    return ",".join(state)
+
+
 def landing_tables(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Scan several landing tables; all of them when ``names`` is None."""
     return {n: read_landing(spark, root, n) for n in (names or LANDING_SCHEMAS)}
