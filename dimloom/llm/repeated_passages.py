@@ -157,6 +157,17 @@ def _repeated_windows(table: pa.Table) -> pa.Table:
     return pa.table({name: np.concatenate([a, b]).astype(np.int64) for name, a, b in zip(("row", "first", "last"), found, settled, strict=True)})
 
 
+def _merged(runs: list[dict]) -> list[list[int]]:
+    """Runs of window starts, those that follow on each other made one."""
+    merged: list[list[int]] = []
+    for run in sorted(runs, key=lambda r: r["first"]):
+        if merged and run["first"] <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], run["last"])
+        else:
+            merged.append([run["first"], run["last"]])
+    return merged
+
+
 def _covered(words: Words, runs: list[list[dict] | None], size: int) -> np.ndarray:
     """Which words lie in an occurrence of a confirmed passage of these texts."""
     covered = np.zeros(len(words.start), dtype=bool)
@@ -169,8 +180,8 @@ def _covered(words: Words, runs: list[list[dict] | None], size: int) -> np.ndarr
     automaton = ahocorasick.Automaton()
     bounds = words.bounds.tolist()
     for begin, own in zip(bounds[:-1], runs, strict=True):
-        for run in own or ():
-            for start in {*range(run["first"], run["last"], size), run["last"]}:
+        for first, last in _merged(own or ()):
+            for start in {*range(first, last, size), last}:
                 automaton.add_word(letters[each * (begin + start):each * (begin + start + size)], True)
     automaton.make_automaton()
     for begin, end, own in zip(bounds[:-1], bounds[1:], runs, strict=True):
