@@ -45,17 +45,24 @@ def item_assignees(work_items: DataFrame) -> DataFrame:
 
 
 def classify_history(history: DataFrame, statuses: DataFrame, offices: DataFrame,
-                     assignees: DataFrame) -> DataFrame:
-    """Add ``reason`` (NULL for clean rows) and ``staff_id`` to each delivery."""
+                     assignees: DataFrame | None = None) -> DataFrame:
+    """Add ``reason`` (NULL for clean rows) and ``staff_id`` to each delivery.
+
+    Without ``assignees`` the item is not looked up: ``build_intervals`` can do
+    so after the fold, when far fewer rows are left to join.
+    """
     st = statuses.select(F.col("status_id").cast("short").alias("status_id"), F.lit(True).alias("_st")).distinct()
     of = offices.select(F.col("location_id").cast("short").alias("location_id"), F.lit(True).alias("_of")).distinct()
-    it = assignees.select("work_item_id", "staff_id", F.lit(True).alias("_it"))
-    joined = history.join(st, "status_id", "left").join(of, "location_id", "left").join(it, "work_item_id", "left")
+    joined = history.join(st, "status_id", "left").join(of, "location_id", "left")
+    known = F.lit(True)
+    if assignees is not None:
+        joined = joined.join(assignees.select("work_item_id", "staff_id", F.lit(True).alias("_it")), "work_item_id", "left")
+        known = F.col("_it").isNotNull()
     reason = (F.when(F.col("start_date").isNull(), F.lit("no_start"))
               .when(F.col("end_date") < F.col("start_date"), F.lit("end_before_start"))
               .when(F.col("_st").isNull(), F.lit("unknown_status"))
               .when(F.col("_of").isNull(), F.lit("unknown_office"))
-              .when(F.col("_it").isNull(), F.lit("unknown_item")))
+              .when(~known, F.lit("unknown_item")))
     return joined.withColumn("reason", reason).drop("_st", "_of", "_it")
 
 
@@ -71,28 +78,44 @@ def clean_rows(classified: DataFrame) -> DataFrame:
 
 def fold_deliveries(clean: DataFrame) -> DataFrame:
     """One row per (item, start, status) from all its deliveries."""
+    staff = [F.max("staff_id").alias("staff_id")] if "staff_id" in clean.columns else []
     return (clean.groupBy("work_item_id", F.col("start_date").alias("start_ts"), "status_id")
             .agg(F.min("state_history_id").alias("history_id"),
                  F.max_by("location_id", F.struct("landed_at", "location_id")).alias("location_id"),
-                 F.max("end_date").alias("_end_raw"),
-                 F.max("staff_id").alias("staff_id")))
+                 F.max("end_date").alias("reported_end"),
+                 F.max("landed_at").alias("landed_at"), *staff))
+
 
+def as_deliveries(fact: DataFrame) -> DataFrame:
+    """Intervals built with ``mergeable`` as clean deliveries, to be folded with later ones."""
+    return fact.select(F.col("history_id").alias("state_history_id"), "work_item_id", "status_id", "location_id",
+                       F.col("start_ts").alias("start_date"), F.col("reported_end").alias("end_date"), "landed_at")
 
-def build_intervals(clean: DataFrame, sequence: bool = False) -> DataFrame:
+
+def build_intervals(clean: DataFrame, sequence: bool = False, assignees: DataFrame | None = None,
+                    mergeable: bool = False) -> DataFrame:
     """The fact rows from clean deliveries.
 
+    With ``assignees`` the folded rows take their staff from there, and those
+    of unknown items drop out.  The fold comes first, so that copies of a hot
+    item's rows are gone before the join on the item.  With ``mergeable`` the
+    result keeps ``reported_end`` and ``landed_at``, from which
+    ``as_deliveries`` makes input for a later build.
+
     With ``sequence=True`` the result also carries ``position`` (dense index in
     (item, start, history id) order across all items), ``next_start_ts``, and
     the previous interval's ``prev_status_id`` and ``prev_location_id``.
     """
     folded = fold_deliveries(clean)
+    if assignees is not None:
+        folded = folded.drop("staff_id").join(assignees.select("work_item_id", "staff_id"), "work_item_id")
     order = ["work_item_id", "start_ts", "history_id", "status_id"]
     scanned = ordered_scan(folded, order, carry=["work_item_id", "start_ts", "status_id", "location_id"],
                            index="position" if sequence else None)
     grp = ["work_item_id"]
     next_start = neighbour("_next", "start_ts", grp)
-    end = (F.when(next_start.isNotNull() & (F.col("_end_raw").isNull() | (F.col("_end_raw") > next_start)),
-                  next_start).otherwise(F.col("_end_raw")))
+    end = (F.when(next_start.isNotNull() & (F.col("reported_end").isNull() | (F.col("reported_end") > next_start)),
+                  next_start).otherwise(F.col("reported_end")))
     out = scanned.withColumns({
         "end_ts": end,
         "is_current": ~same_group("_next", grp),
@@ -102,6 +125,7 @@ def build_intervals(clean: DataFrame, sequence: bool = False) -> DataFrame:
     })
     out = out.withColumns({**date_time_keys(F.col("start_ts"), "start"), **date_time_keys(F.col("end_ts"), "end")})
     extra = ["position", "next_start_ts", "prev_status_id", "prev_location_id"] if sequence else []
+    extra += ["reported_end", "landed_at"] if mergeable else []
     return out.select(*FACT_COLUMNS, *extra)
 
 

@@ -54,9 +54,13 @@ def batch_conflicts(staged: DataFrame, key: str, landing: str, row: str = "_row"
 
 
 def replay_landings(staged: DataFrame, spec: DimensionSpec, landing: str = "landed_at",
-                    start_key: int = 0, row: str = "_row") -> ReplayResult:
+                    target: DataFrame | None = None, row: str = "_row") -> ReplayResult:
     """Apply every landing of ``staged`` in ascending ``landing`` order.
 
+    With ``target``, a dimension that earlier landings made, the replay goes on
+    from its open versions; its rows keep their surrogate keys and new versions
+    take keys above them.
+
     ``staged`` has the business key, ``landing``, the spec's attributes and a
     ``row`` struct identifying the raw delivery.  Returns the dimension, the
     action taken for each distinct delivery, and the conflicting keys.
@@ -71,8 +75,13 @@ def replay_landings(staged: DataFrame, spec: DimensionSpec, landing: str = "land
     # After conflicts are removed a key has at most one row per landing, so a
     # key's group is bounded by the number of landings however hot the key is.
     by_key = Window.partitionBy(bk).orderBy(landing)
+    columns = [bk, landing, *spec.attributes]
+    scanned = applied.select(*columns, F.lit(False).alias("_held"))
+    if target is not None:
+        held = target.where(CURRENT).withColumn(landing, F.col(VALID_FROM))
+        scanned = scanned.unionByName(held.select(*columns, F.lit(True).alias("_held")))
     prev = F.lag(F.struct(F.lit(True).alias("_seen"), *[F.col(c) for c in spec.type2])).over(by_key)
-    scanned = applied.withColumn("_prev", prev)
+    scanned = scanned.withColumn("_prev", prev).where(~F.col("_held")).drop("_held")
     has_prev = F.col("_prev").isNotNull()
     prev_cols = [F.col(f"_prev.{c}") for c in spec.type2]
     changed = ~has_prev | row_changed([F.col(c) for c in spec.type2], prev_cols) if spec.type2 else ~has_prev
@@ -87,13 +96,20 @@ def replay_landings(staged: DataFrame, spec: DimensionSpec, landing: str = "land
                 .withColumn(CURRENT, F.col(VALID_TO).isNull())
                 .drop(landing))
     if spec.type1:
-        latest = (applied.groupBy(bk)
-                  .agg(F.max_by(F.struct(*spec.type1), F.col(landing)).alias("_t1")))
+        latest = applied.groupBy(bk).agg(F.max_by(F.struct(*spec.type1), F.col(landing)).alias("_t1"))
         versions = versions.drop(*spec.type1).join(latest, bk).select(
             "*", *[F.col(f"_t1.{c}").alias(c) for c in spec.type1]).drop("_t1")
-    keyed = dense_keys(versions, [VALID_FROM, bk], spec.surrogate_key, start=start_key)
+    last_key = 0 if target is None else target.agg(F.max(spec.surrogate_key)).first()[0] or 0
     cols = [spec.surrogate_key, bk, *spec.attributes, VALID_FROM, VALID_TO, CURRENT]
-    return ReplayResult(keyed.select(*cols), actions, conflicts)
+    dimension = dense_keys(versions, [VALID_FROM, bk], spec.surrogate_key, start=last_key).select(*cols)
+    if target is not None:
+        closing = dimension.groupBy(bk).agg(F.min(VALID_FROM).alias("_closed_at"))
+        kept = target.join(closing, bk, "left").withColumn(VALID_TO, F.coalesce(VALID_TO, "_closed_at"))
+        if spec.type1:
+            kept = kept.join(latest, bk, "left").withColumns(
+                {c: F.when(F.col("_t1").isNotNull(), F.col(f"_t1.{c}")).otherwise(F.col(c)) for c in spec.type1})
+        dimension = kept.withColumn(CURRENT, F.col(VALID_TO).isNull()).select(*cols).unionByName(dimension)
+    return ReplayResult(dimension, actions, conflicts)
 
 
 def _empty_like(df: DataFrame) -> DataFrame:

@@ -46,6 +46,10 @@ def intervals(spark: SparkSession, root: str, sequence: bool = False) -> DataFra
     With ``sequence=True`` it also carries the ordering columns of
     ``build_intervals(..., sequence=True)``.
     """
-    fact = written_table(spark, root, "state_intervals",
-                         lambda: build_intervals(clean_rows(classified_history(spark, root)), sequence=True))
+    def build() -> DataFrame:
+        history, items, statuses, offices = tables(spark, root, "state_history", "work_items", "statuses", "offices")
+        return build_intervals(clean_rows(classify_history(history, statuses, offices)), sequence=True,
+                               assignees=item_assignees(items))
+
+    fact = written_table(spark, root, "state_intervals", build)
     return fact if sequence else fact.select(*FACT_COLUMNS)

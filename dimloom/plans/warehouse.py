@@ -1,31 +1,36 @@
-"""End-to-end loads of the work-item warehouse.
+"""The stored work-item warehouse and its loads.
 
-``load_warehouse_batch`` loads one landing onto the warehouse as it stood
-after all earlier landings and writes a complete new warehouse version.
-``fact_merge_legacy`` replays the original fact merge for comparison, and
-``clear_loaded_landings`` empties a system's loaded landings.
+A warehouse is a folder.  Each load merges the landings gathered since the last
+one into the stored tables, writes all tables as a new version and then adds
+itself to the ``loads`` table.  Readers follow that table, so a version shows
+once it is complete, and a failed load leaves the last one as it was.
+
+``fact_merge_legacy`` replays the original fact merge for comparison.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.keys import ts_lit
 from dimloom.functions.predicates import legacy_active_flag
-from dimloom.operators.checks import readiness
-from dimloom.operators.fact_merge import legacy_merge, legacy_stage, merge_fact
-from dimloom.operators.intervals import (FACT_COLUMNS, accept_in_landing_order, build_intervals,
-                                          classify_history, clean_rows, item_assignees, rejects)
+from dimloom.operators.fact_merge import legacy_merge, legacy_stage
+from dimloom.operators.intervals import (FACT_COLUMNS, as_deliveries, build_intervals, classify_history, clean_rows,
+                                          item_assignees, latest_per_key, rejects)
 from dimloom.operators.scd import merge_dimension, replay_landings
-from dimloom.plans.dimensions import (EMPLOYEE_SPEC, LOCATION_SPEC, STAFF_SPEC, STATUS_SPEC, WORK_ITEM_SPEC,
-                                      stage_locations, stage_staff, stage_statuses, stage_work_items)
-from dimloom.plans.common import tables
+from dimloom.plans.common import intervals, tables
+from dimloom.plans.dimensions import (EMPLOYEE_SPEC, LOCATION_SPEC, LOOKUP_AS_OF, STAFF_SPEC, STATUS_SPEC, WORK_ITEM_SPEC,
+                                      employee_dimension, location_dimension, stage_locations, stage_staff,
+                                      stage_statuses, stage_work_items, status_dimension, work_item_dimension)
 from dimloom.session import new_output_dir
-from dimloom.sources.sinks import write_table
+from dimloom.sources.sinks import read_version, table_exists, write_table, write_version
 from dimloom.specs import WarehouseSpec
 
 WORK_ITEM_SYSTEM = WarehouseSpec(
@@ -33,109 +38,153 @@ WORK_ITEM_SYSTEM = WarehouseSpec(
     required_landings=("work_items", "state_history", "staff_employees", "staff_managers"),
     dimensions=(EMPLOYEE_SPEC, STAFF_SPEC, WORK_ITEM_SPEC, LOCATION_SPEC, STATUS_SPEC),
 )
-LEGACY_CUT = dt.datetime(2024, 1, 1)
-LATE_COLUMNS = ["state_history_id", "work_item_id", "status_id", "location_id", "start_date", "end_date",
-                "landed_at"]
+LOAD_CUT = LEGACY_CUT = dt.datetime(2024, 1, 1)
+
+#: Key columns of each stored table.
+TABLE_KEYS = {spec.name if spec is not STAFF_SPEC else "manager": (spec.business_key, "valid_from") for spec in WORK_ITEM_SYSTEM.dimensions}
+TABLE_KEYS["state_fact"] = ("work_item_id", "start_ts", "status_id")
+#: What a load needs besides: rows to try again, and who each item is assigned to.
+_HELPERS = ("rejects", "assignments")
+_LOADS = ("load_no int, table_name string, rows_before long, rows_added long, rows_changed long, rows_after long, "
+          "version string, loaded_through timestamp_ntz")
+LOAD_COLUMNS = ["load_no", "table_name", "rows_before", "rows_added", "rows_changed", "rows_after"]
 
 
 def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    names = ["work_items", "state_history", "staff_employees", "staff_managers", "staff_roles", "offices",
-             "priorities", "statuses"]
+    names = [*WORK_ITEM_SYSTEM.required_landings, "staff_roles", "offices", "priorities", "statuses"]
     return dict(zip(names, tables(spark, root, *names)))
 
 
-def latest_ready_landing(raw: dict[str, DataFrame]) -> dt.datetime | None:
-    ready = readiness({n: raw[n] for n in WORK_ITEM_SYSTEM.required_landings}).where("ready")
-    return ready.agg(F.max("landed_at")).first()[0]
+def loads(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The committed loads of a warehouse, one row for each load and table."""
+    path = f"{warehouse}/loads"
+    return spark.read.schema(_LOADS).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], _LOADS)
 
 
-def _stage_dims(raw: dict[str, DataFrame], rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    assigned = rows["work_items"].select("landed_at", F.col("assigned_to").alias("staff_id")).distinct()
-    return {
-        "employee": stage_staff(rows["staff_employees"], raw["staff_roles"], assigned, with_manager=True),
-        "manager": stage_staff(rows["staff_managers"], raw["staff_roles"]),
-        "work_item": stage_work_items(rows["work_items"], raw["priorities"]),
-    }
+def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The tables of the last committed version; none before the first load."""
+    last = loads(spark, warehouse).orderBy(F.desc("load_no")).first()
+    return {} if last is None else read_version(spark, f"{warehouse}/{last.version}", [*TABLE_KEYS, *_HELPERS])
 
 
-def warehouse_before(raw: dict[str, DataFrame], landing: dt.datetime) -> dict[str, DataFrame]:
-    """The warehouse as it stood after every landing before ``landing``."""
-    cut = ts_lit(landing)
-    rows = {n: raw[n].where(F.col("landed_at") < cut) for n in WORK_ITEM_SYSTEM.required_landings}
-    staged = _stage_dims(raw, rows)
-    first = raw["state_history"].agg(F.min("landed_at")).first()[0]
-    out = {
-        "employee": replay_landings(staged["employee"], EMPLOYEE_SPEC).dimension,
-        "manager": replay_landings(staged["manager"], STAFF_SPEC).dimension,
-        "work_item": replay_landings(staged["work_item"], WORK_ITEM_SPEC).dimension,
-        "location": merge_dimension(None, stage_locations(raw["offices"]), LOCATION_SPEC, ts_lit(first))[0],
-        "status": merge_dimension(None, stage_statuses(raw["statuses"]), STATUS_SPEC, ts_lit(first))[0],
+def _ready(rows: dict[str, DataFrame]) -> bool:
+    return all(not rows[name].isEmpty() for name in WORK_ITEM_SYSTEM.required_landings)
+
+
+def merge_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The warehouse tables after the landings in ``raw``, all later than those ``stored`` holds."""
+    assigned = raw["work_items"].select("landed_at", F.col("assigned_to").alias("staff_id")).distinct()
+    staged = {
+        "employee": (EMPLOYEE_SPEC, stage_staff(raw["staff_employees"], raw["staff_roles"], assigned, with_manager=True)),
+        "manager": (STAFF_SPEC, stage_staff(raw["staff_managers"], raw["staff_roles"])),
+        "work_item": (WORK_ITEM_SPEC, stage_work_items(raw["work_items"], raw["priorities"])),
     }
-    assignees = item_assignees(rows["work_items"])
-    classified = classify_history(rows["state_history"], raw["statuses"], raw["offices"], assignees)
-    decided = accept_in_landing_order(clean_rows(classified))
-    out["fact"] = build_intervals(decided.where("accepted").drop("accepted")).select(*FACT_COLUMNS)
-    out["rejects"] = rejects(classified)
-    out["late"] = decided.where(~F.col("accepted")).select(*LATE_COLUMNS)
-    return out
-
-
-def load_landing(raw: dict[str, DataFrame], prior: dict[str, DataFrame], landing: dt.datetime,
-                 version_dir: str) -> DataFrame:
-    """Merge one landing into ``prior`` and write the new version; returns a row count per table."""
-    as_of = ts_lit(landing)
-    rows = {n: raw[n].where(F.col("landed_at") == as_of) for n in WORK_ITEM_SYSTEM.required_landings}
-    staged = _stage_dims(raw, rows)
-
-    def staged_batch(df: DataFrame, spec) -> DataFrame:
-        return df.select(spec.business_key, *spec.attributes)
-
-    new: dict[str, DataFrame] = {}
-    actions: list[DataFrame] = []
-    # Managers merge before employees, who refer to them.
-    for name, spec in (("manager", STAFF_SPEC), ("employee", EMPLOYEE_SPEC), ("work_item", WORK_ITEM_SPEC)):
-        new[name], act = merge_dimension(prior[name], staged_batch(staged[name], spec), spec, as_of)
-        actions.append(act.groupBy("action").count().select(F.lit(name).alias("table_name"), "action", "count"))
-    new["location"], _ = merge_dimension(prior["location"], stage_locations(raw["offices"]), LOCATION_SPEC, as_of)
-    new["status"], _ = merge_dimension(prior["status"], stage_statuses(raw["statuses"]), STATUS_SPEC, as_of)
-
-    items_so_far = raw["work_items"].where(F.col("landed_at") <= as_of)
-    assignees = item_assignees(items_so_far)
-    arrived = rows["work_items"].select("work_item_id").distinct()
-    # State rows rejected earlier only because their work item had not landed
-    # are retried once it lands.
-    retry = prior["rejects"].where(F.col("reason") == "unknown_item").join(arrived, "work_item_id", "left_semi") \
-        .drop("reason")
-    batch = rows["state_history"].unionByName(retry)
-    classified = classify_history(batch, raw["statuses"], raw["offices"], assignees)
-    new["fact"], late = merge_fact(prior["fact"], clean_rows(classified), assignees, refresh=arrived)
-    still_rejected = prior["rejects"].join(retry.select("state_history_id", "landed_at").distinct(),
-                                           ["state_history_id", "landed_at"], "left_anti")
-    new_rejects = rejects(classified)
-    new["rejects"] = still_rejected.select(*new_rejects.columns).unionByName(new_rejects)
-    new["late"] = prior["late"].select(*LATE_COLUMNS).unionByName(late.select(*LATE_COLUMNS))
-
-    written = {name: write_table(df, f"{version_dir}/{name}") for name, df in new.items()}
-    counts = [df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("table_name"),
-                                                             F.lit("rows").alias("action"), "count")
-              for name, df in written.items()]
-    return reduce(lambda a, b: a.unionByName(b), counts + actions)
-
-
-def load_warehouse_batch(spark: SparkSession, root: str, landing: dt.datetime | None = None) -> DataFrame:
-    """Load the latest ready landing (or ``landing``) onto the warehouse of all earlier landings."""
+    new = {name: replay_landings(rows, spec, target=stored.get(name)).dimension for name, (spec, rows) in staged.items()}
+    as_of = ts_lit(LOOKUP_AS_OF)
+    new["location"] = merge_dimension(stored.get("location"), stage_locations(raw["offices"]), LOCATION_SPEC, as_of)[0]
+    new["status"] = merge_dimension(stored.get("status"), stage_statuses(raw["statuses"]), STATUS_SPEC, as_of)[0]
+
+    headers = raw["work_items"].select("work_item_id", "assigned_to", "landed_at")
+    history = raw["state_history"]
+    if stored:
+        headers = headers.unionByName(stored["assignments"])
+        # A row that named something unknown is tried again, as that may have landed since.
+        again = F.col("reason").startswith("unknown_")
+        history = history.unionByName(stored["rejects"].where(again).drop("reason"))
+    new["assignments"] = latest_per_key(headers, "work_item_id", ["assigned_to", "landed_at"], ["landed_at", "assigned_to"])
+    assignees = item_assignees(new["assignments"])
+    new["rejects"] = rejects(classify_history(history, raw["statuses"], raw["offices"], assignees))
+    clean = clean_rows(classify_history(history, raw["statuses"], raw["offices"])).drop("elapsed_days")
+    if stored:
+        new["rejects"] = new["rejects"].unionByName(stored["rejects"].where(~again))
+        clean = clean.unionByName(as_deliveries(stored["state_fact"]))
+    new["state_fact"] = build_intervals(clean, assignees=assignees, mergeable=True)
+    return new
+
+
+def _changes(name: str, before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Rows of a table before and after a load, and how many keys are new or hold other values."""
+    keys = list(TABLE_KEYS[name])
+    left_out = {*keys, "staff_sk", "work_item_sk", "location_sk", "status_sk", "reported_end", "landed_at"}
+    values = F.struct(*[c for c in after.columns if c not in left_out])
+    old = (after.limit(0) if before is None else before).select(*keys, values.alias("_old"))
+    joined = after.select(*keys, values.alias("_new")).join(old, keys, "left")
+    had = F.col("_old").isNotNull()
+    return joined.agg(F.count_if(had).alias("rows_before"), F.count_if(~had).alias("rows_added"),
+                      F.count_if(had & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("rows_changed"),
+                      F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(name))
+
+
+def load_gathered(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str, before: dt.datetime | None = None) -> bool:
+    """Load all landings since the last load, or those of them ``before`` a time; False if a required table has no row yet."""
+    last = loads(spark, warehouse).agg(F.max("load_no").alias("load_no"), F.max("loaded_through").alias("through")).first()
+    rows = dict(raw)
+    for name in WORK_ITEM_SYSTEM.required_landings:
+        if last.through is not None:
+            rows[name] = rows[name].where(F.col("landed_at") > ts_lit(last.through))
+        if before is not None:
+            rows[name] = rows[name].where(F.col("landed_at") < ts_lit(before))
+    if not _ready(rows):
+        return False
+    through = max(rows[name].agg(F.max("landed_at")).first()[0] for name in WORK_ITEM_SYSTEM.required_landings)
+    stored = stored_tables(spark, warehouse)
+    version = f"versions/{uuid.uuid4().hex}"
+    written = write_version(merge_landings(stored, rows), f"{warehouse}/{version}")
+    report = reduce(DataFrame.unionByName, [_changes(name, stored.get(name), written[name]) for name in TABLE_KEYS])
+    report = report.select(F.lit((last.load_no or 0) + 1).alias("load_no"), *LOAD_COLUMNS[1:], F.lit(version).alias("version"),
+                           ts_lit(through).alias("loaded_through"))
+    # This one small file commits the load.
+    report.coalesce(1).write.mode("append").parquet(f"{warehouse}/loads")
+    return True
+
+
+def load_warehouse_batch(spark: SparkSession, root: str, warehouse: str | None = None, cut: dt.datetime = LOAD_CUT) -> DataFrame:
+    """Load the landings before ``cut``, then the later ones, and report per load and table what changed.
+
+    Where one of the two would lack a required table, all landings make one
+    load.  Without ``warehouse`` a new one is filled.
+    """
     raw = _raw(spark, root)
-    ready_at = latest_ready_landing(raw)
-    landing = landing or ready_at
-    if landing is None:
-        raise RuntimeError("no landing has rows in every table the work-item system needs")
-    check = readiness({n: raw[n] for n in WORK_ITEM_SYSTEM.required_landings}) \
-        .where(F.col("landed_at") == ts_lit(landing)).where("ready").limit(1).count()
-    if not check:
-        raise RuntimeError(f"landing {landing} is not ready to load")
-    prior = warehouse_before(raw, landing)
-    version_dir = new_output_dir(spark, "warehouse")
-    return load_landing(raw, prior, landing, version_dir)
+    warehouse = warehouse or new_output_dir(spark, "warehouse")
+    early, late = ({n: df.where(F.col("landed_at") < ts_lit(cut) if first else F.col("landed_at") >= ts_lit(cut))
+                    for n, df in raw.items() if n in WORK_ITEM_SYSTEM.required_landings} for first in (True, False))
+    for before in (cut, None) if _ready(early) and _ready(late) else (None,):
+        load_gathered(spark, raw, warehouse, before)
+    return loads(spark, warehouse).select(*LOAD_COLUMNS)
+
+
+def gathered_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Which landings each load takes when rows gather until every required table has some.
+
+    Rows are counted per landing first.  The walk over landings is sequential
+    and sees one row for each, however many rows they hold.
+    """
+    raw = _raw(spark, root)
+    names = WORK_ITEM_SYSTEM.required_landings
+    counts = reduce(DataFrame.unionByName, [raw[n].groupBy("landed_at").agg(F.count(F.lit(1)).alias("rows")).withColumn("name", F.lit(n)) for n in names])
+    landings = counts.groupBy("landed_at").pivot("name", list(names)).agg(F.sum("rows")).na.fill(0).coalesce(1).sortWithinPartitions("landed_at")
+    columns = ["work_item_rows", "state_history_rows", "employee_rows", "manager_rows"]
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, total, first, last, size, before = 1, [0] * len(names), None, None, 0, []
+
+        def row(ready: bool) -> pd.DataFrame:
+            waited = [n for n, had in zip(names, before if ready else total) if not had]
+            return pd.DataFrame([[number, ready, first, last, size, *total, ",".join(waited)]],
+                                columns=["load_no", "ready", "first_landed", "last_landed", "landings", *columns, "waited_for"])
+
+        for batch in batches:
+            for landed_at, *rows in batch[["landed_at", *names]].itertuples(index=False):
+                first, last, size, before = first if size else landed_at, landed_at, size + 1, total
+                total = [a + b for a, b in zip(total, rows)]
+                if all(total):
+                    yield row(True)
+                    number, total, size = number + 1, [0] * len(names), 0
+        if size:
+            yield row(False)
+
+    return landings.mapInPandas(gather, "load_no int, ready boolean, first_landed timestamp_ntz, last_landed timestamp_ntz, landings long, "
+                                + ", ".join(f"{c} long" for c in columns) + ", waited_for string")
 
 
 def fact_merge_legacy(spark: SparkSession, root: str, cut: dt.datetime = LEGACY_CUT) -> DataFrame:
@@ -146,8 +195,6 @@ def fact_merge_legacy(spark: SparkSession, root: str, cut: dt.datetime = LEGACY_
     the dimensions; a leaver's staff row is not current, as originally.
     """
     raw = _raw(spark, root)
-    from dimloom.plans.dimensions import (employee_dimension, location_dimension, status_dimension,
-                                          work_item_dimension)
     emp = employee_dimension(spark, root)
     emp = emp.withColumn("is_current", F.col("is_current") & legacy_active_flag(F.col("end_date"), F.col("valid_from")))
     dims = dict(location_dim=location_dimension(raw["offices"]), employee_dim=emp,
@@ -161,27 +208,30 @@ def fact_merge_legacy(spark: SparkSession, root: str, cut: dt.datetime = LEGACY_
     return fact
 
 
-def clear_loaded_landings(spark: SparkSession, root: str, system: WarehouseSpec = WORK_ITEM_SYSTEM,
-                          loaded_through: dt.datetime | None = None) -> DataFrame:
-    """Empty one system's landing tables of the landings already loaded.
+def clear_loaded_landings(spark: SparkSession, root: str, warehouse: str | None = None,
+                          system: WarehouseSpec = WORK_ITEM_SYSTEM) -> DataFrame:
+    """Empty one system's landing tables of the landings that ``warehouse`` has loaded.
 
     Input tables are never deleted: the rows still to load are written as a
     new landing version, and only the system's own tables are touched.
-    Returns per table the rows before, cleared and kept.
+    Without ``warehouse`` a new one first loads what landed before ``LOAD_CUT``.
+    Without a committed load nothing is cleared.  Returns per table the rows
+    before, cleared and kept.
     """
     raw = _raw(spark, root)
-    loaded_through = loaded_through or latest_ready_landing(raw)
+    if warehouse is None:
+        warehouse = new_output_dir(spark, "warehouse")
+        load_gathered(spark, raw, warehouse, LOAD_CUT)
+    through = loads(spark, warehouse).agg(F.max("loaded_through")).first()[0]
+    loaded = F.lit(False) if through is None else F.coalesce(F.col("landed_at") <= ts_lit(through), F.lit(False))
     out = new_output_dir(spark, "landings")
     parts = []
     for name in system.required_landings:
-        df = raw[name]
-        loaded = F.col("landed_at") <= ts_lit(loaded_through)
-        keep = ~loaded | F.col("landed_at").isNull()
-        write_table(df.where(keep), f"{out}/{name}.parquet")
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(~keep).alias("rows_cleared"),
-                            F.count_if(keep).alias("rows_kept"))
+        write_table(raw[name].where(~loaded), f"{out}/{name}.parquet")
+        parts.append(raw[name].agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(loaded).alias("rows_cleared"),
+                                   F.count_if(~loaded).alias("rows_kept"))
                      .select(F.lit(name).alias("table_name"), "rows_before", "rows_cleared", "rows_kept"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def legacy_fact_differences(spark: SparkSession, root: str, cut: dt.datetime = LEGACY_CUT) -> DataFrame:
@@ -191,8 +241,6 @@ def legacy_fact_differences(spark: SparkSession, root: str, cut: dt.datetime = L
     ids through the work item dimension.  Reports interval and current-row
     counts on both sides and whether the current status agrees.
     """
-    from dimloom.plans.common import intervals
-    from dimloom.plans.dimensions import status_dimension, work_item_dimension
     legacy = fact_merge_legacy(spark, root, cut)
     raw = _raw(spark, root)
     items = work_item_dimension(spark, root).select(

@@ -7,6 +7,8 @@ until the new one is fully written.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,10 +21,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, in whatever store it names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def write_version(tables: dict[str, DataFrame], version_dir: str) -> dict[str, DataFrame]:
     """Write a set of tables as one warehouse version and read them back."""
     return {name: write_table(df, f"{version_dir}/{name}") for name, df in tables.items()}
 
 
-def read_version(spark: SparkSession, version_dir: str, names: list[str]) -> dict[str, DataFrame]:
+def read_version(spark: SparkSession, version_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(f"{version_dir}/{n}") for n in names}

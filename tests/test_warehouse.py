@@ -1,4 +1,4 @@
-"""Loading one landing onto the warehouse equals rebuilding it from all landings."""
+"""Loads merge what gathered into the stored warehouse, and equal a build from all landings."""
 
 import datetime as dt
 import os
@@ -6,51 +6,90 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimloom.operators.intervals import FACT_COLUMNS
-from dimloom.plans import warehouse as W
+from dimloom.plans import dimensions, facts, warehouse as W
+
+BUILT = {"employee": (dimensions.build_employee_dimension, "staff_sk"), "manager": (dimensions.build_manager_dimension, "staff_sk"),
+         "work_item": (dimensions.build_work_item_dimension, "work_item_sk"), "location": (dimensions.build_location_dimension, "location_sk"),
+         "status": (dimensions.build_status_dimension, "status_sk"), "state_fact": (facts.build_state_intervals, None)}
 
 
 def _rows(df, drop=()):
-    cols = [c for c in df.columns if c not in drop]
-    return Counter(tuple(r) for r in df.select(*cols).collect())
+    return Counter(tuple(r) for r in df.select(*[c for c in df.columns if c not in drop]).collect())
+
+
+def _as_built(name, df):
+    """A stored table with the columns of the finished one."""
+    for key in ("staff_id", "work_item_id"):
+        if name != "state_fact" and key in df.columns:
+            df = df.withColumn(f"source_{key}", F.col(key).cast("string")).drop(key)
+    return df.select(*FACT_COLUMNS) if name == "state_fact" else df
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
-def test_incremental_load_equals_full_rebuild(spark, data_dir, data):
+def test_two_loads_equal_one_build_and_keep_keys(spark, data_dir, data):
     root = os.path.join(data_dir, data)
     if not os.path.isdir(root):
         pytest.skip(f"{data} is not present")
-    raw = W._raw(spark, root)
-    landing = W.latest_ready_landing(raw)
-    prior = W.warehouse_before(raw, landing)
-    out = tempfile.mkdtemp(prefix="run-")
-    summary = W.load_landing(raw, prior, landing, out)
-    assert summary.count() > 0
-    full = W.warehouse_before(raw, landing + dt.timedelta(seconds=1))
-    for name, sk in (("employee", "staff_sk"), ("manager", "staff_sk"), ("work_item", "work_item_sk"),
-                     ("location", "location_sk"), ("status", "status_sk")):
-        loaded = spark.read.parquet(f"{out}/{name}")
-        assert _rows(loaded, [sk]) == _rows(full[name].select(*loaded.columns), [sk]), name
-        assert loaded.select(sk).distinct().count() == loaded.count()
-    assert _rows(spark.read.parquet(f"{out}/fact").select(*FACT_COLUMNS)) == _rows(full["fact"])
-    assert _rows(spark.read.parquet(f"{out}/rejects")) == _rows(full["rejects"])
-
-
-def test_load_refuses_a_landing_that_is_not_ready(spark, sf001):
-    with pytest.raises(RuntimeError):
-        W.load_warehouse_batch(spark, sf001, landing=dt.datetime(1999, 1, 1))
-
-
-def test_clear_loaded_landings_keeps_only_unloaded_rows(spark, sf001):
-    before = {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")).count()
-              for n in W.WORK_ITEM_SYSTEM.required_landings}
+    raw, stored = W._raw(spark, root), tempfile.mkdtemp(prefix="run-")
+    assert W.load_gathered(spark, raw, stored, W.LOAD_CUT)
+    first = W.stored_tables(spark, stored)
+    assert W.load_gathered(spark, raw, stored)
+    assert not W.load_gathered(spark, raw, stored), "nothing is left to load"
+    second = W.stored_tables(spark, stored)
+    report = {(r.load_no, r.table_name): r for r in W.loads(spark, stored).collect()}
+    assert len(report) == 2 * len(BUILT)
+    for name, (build, sk) in BUILT.items():
+        whole = build(spark, root)
+        loaded = _as_built(name, second[name]).select(*whole.columns)
+        assert _rows(loaded, [sk]) == _rows(whole, [sk]), name
+        keys = list(W.TABLE_KEYS[name])
+        before = {tuple(r[k] for k in keys): r for r in first[name].collect()}
+        after = {tuple(r[k] for k in keys): r for r in second[name].collect()}
+        line = report[2, name]
+        assert (line.rows_before, line.rows_added, line.rows_after) == (len(before), len(after.keys() - before.keys()), len(after))
+        columns = [c for c in first[name].columns if c not in (sk, "reported_end", "landed_at")]
+        assert line.rows_changed == sum(any(r[c] != after[k][c] for c in columns) for k, r in before.items())
+        if sk:
+            assert all(after[k][sk] == r[sk] for k, r in before.items()), name
+            assert len({r[sk] for r in after.values()}) == len(after)
+    assert _rows(second["rejects"]) == _rows(facts.history_rejects(spark, root).select(*second["rejects"].columns))
+
+
+def test_failed_load_leaves_the_last_version(spark, sf001, monkeypatch):
+    raw, stored = W._raw(spark, sf001), tempfile.mkdtemp(prefix="run-")
+    assert W.load_gathered(spark, raw, stored, W.LOAD_CUT)
+    before = W.stored_tables(spark, stored)["state_fact"].count()
+
+    def fail(*_):
+        raise OSError("made up for the test")
+    monkeypatch.setattr(W, "_changes", fail)
+    with pytest.raises(OSError):
+        W.load_gathered(spark, raw, stored)
+    assert W.loads(spark, stored).agg(F.max("load_no")).first()[0] == 1
+    assert W.stored_tables(spark, stored)["state_fact"].count() == before
+
+
+def test_clearing_follows_the_committed_load(spark, sf001):
+    raw, stored = W._raw(spark, sf001), tempfile.mkdtemp(prefix="run-")
+    assert all(r.rows_cleared == 0 for r in W.clear_loaded_landings(spark, sf001, stored).collect())
     cut = dt.datetime(2024, 6, 1)
-    report = {r.table_name: r for r in W.clear_loaded_landings(spark, sf001, loaded_through=cut).collect()}
-    assert set(report) == set(W.WORK_ITEM_SYSTEM.required_landings)
-    for name, r in report.items():
-        assert r.rows_before == before[name] == r.rows_cleared + r.rows_kept
-        raw = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
-        assert r.rows_kept == raw.where(raw.landed_at > cut).count()
-    # The input tables are untouched.
-    assert {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")).count() for n in before} == before
+    W.load_gathered(spark, raw, stored, cut)
+    for r in W.clear_loaded_landings(spark, sf001, stored).collect():
+        assert r.rows_kept == raw[r.table_name].where(F.col("landed_at") >= cut).count()
+        assert r.rows_before == r.rows_cleared + r.rows_kept == raw[r.table_name].count()
+
+
+def test_gathered_loads_take_each_row_once(spark, sf001):
+    raw = W._raw(spark, sf001)
+    found = W.gathered_loads(spark, sf001).orderBy("load_no").collect()
+    columns = ["work_item_rows", "state_history_rows", "employee_rows", "manager_rows"]
+    for column, name in zip(columns, W.WORK_ITEM_SYSTEM.required_landings):
+        assert sum(r[column] for r in found) == raw[name].count()
+        for r in found:
+            rows = raw[name].where(F.col("landed_at").between(F.lit(r.first_landed), F.lit(r.last_landed))) if len(found) < 20 else None
+            assert rows is None or rows.count() == r[column]
+    assert all(r.ready == all(r[c] for c in columns) for r in found)
+    assert all(r.ready for r in found[:-1])
