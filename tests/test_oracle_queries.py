@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from dimloom.plans import calendar, checks, dimensions, facts, reports, samples
+from dimloom.plans import calendar, checks, dimensions, facts, item_reports, reports, samples
 from dimloom.plans.sql import available, load
 from tests.oracle import assert_same_rows, duck
 
@@ -67,6 +67,12 @@ JOBS = {
     "assign_work_item_keys": samples.assign_work_item_keys,
     "rejects_per_landing": reports.rejects_per_landing,
     "time_in_status_by_office_month": reports.time_in_status_by_office_month,
+    "peak_active_items": item_reports.peak_active_items,
+    "completion_curve": item_reports.completion_curve,
+    "reconcile_completions": item_reports.reconcile_completions,
+    "sla_in_working_days": item_reports.sla_in_working_days,
+    "target_moves_by_priority": item_reports.target_moves_by_priority,
+    "restated_month_ends": item_reports.restated_month_ends,
 }
 
 # Approximate jobs are checked against exact values with a tolerance elsewhere.
