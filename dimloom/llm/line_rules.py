@@ -2,9 +2,9 @@
 
 Lines that many documents of one host carry are boilerplate.  They are found by
 a hash of their normalised words, removed, and a document of which too little
-is left is rejected.  Documents that are copies of each other surround a line
-with the same neighbours; such documents count once, so copied text doesn't
-look like boilerplate.
+is left is rejected.  A document counts once for each of its lines, however
+often it repeats them, and documents with the same words count as one, so copied
+text doesn't look like boilerplate.
 """
 
 from __future__ import annotations
@@ -63,17 +63,16 @@ def _lines(words: Words) -> _Lines:
     return _Lines(words.text_of_word[first], start, end, first, last, range_hashes(normal.hashes, first, last))
 
 
-def _line_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct lines and one null line, with a fingerprint of all its words."""
     for batch in text_slices(batches):
         words = words_of(batch.column("text"))
         lines = _lines(words)
-        same = np.zeros(len(lines.text) + 1, dtype=bool)
-        same[1:-1] = lines.text[1:] == lines.text[:-1]
-        around = np.zeros(len(lines.text) + 2, dtype=np.uint64)
-        around[1:-1] = lines.hashes
-        context = mix(np.where(same[:-1], around[:-2], 1) * np.uint64(3) + np.where(same[1:], around[2:], 2) * np.uint64(5))
-        yield pa.RecordBatch.from_arrays([batch.column("source").take(pa.array(lines.text)), pa.array(lines.hashes.view(np.int64)),
-                                          pa.array(context.view(np.int64))], ["source", "line", "context"])
+        documents = range_hashes(words.hashes, words.bounds[:-1], words.bounds[1:]).view(np.int64)
+        distinct = np.unique(mix(lines.hashes + mix(lines.text.astype(np.uint64))), return_index=True)[1]
+        of = np.concatenate([np.arange(batch.num_rows), lines.text[distinct]])
+        line = pa.concat_arrays([pa.nulls(batch.num_rows, pa.int64()), pa.array(lines.hashes[distinct].view(np.int64))])
+        yield pa.RecordBatch.from_arrays([batch.column("source").take(pa.array(of)), line, pa.array(documents[of])], ["source", "line", "document"])
 
 
 def frequent_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -82,10 +81,11 @@ def frequent_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
     Each such line is in more than ``host_share`` of the host's documents, so a
     host has a bounded number of them however many documents there are.
     """
-    lines = docs.select(F.col("source").cast("string"), "text").mapInArrow(_line_surroundings, "source string, line long, context long")
-    counted = lines.distinct().groupBy("source", "line").agg(F.count("*").alias("documents")).filter(F.col("documents") > rules.min_documents)
-    hosts = docs.groupBy(F.col("source").cast("string").alias("host")).agg(F.count("*").alias("host_documents"))
-    return (counted.join(hosts, F.col("source").eqNullSafe(F.col("host"))).filter(F.col("documents") > rules.host_share * F.col("host_documents"))
+    lines = docs.select(F.col("source").cast("string"), "text").mapInArrow(_lines_of_documents, "source string, line long, document long")
+    counted = saved(lines.distinct().groupBy("source", "line").agg(F.count("*").alias("documents"))
+                    .filter(F.col("line").isNull() | (F.col("documents") > rules.min_documents)), "line-counts")
+    hosts = counted.filter("line is null").select(F.col("source").alias("host"), F.col("documents").alias("host_documents"))
+    return (counted.filter("line is not null").join(hosts, F.col("source").eqNullSafe(F.col("host"))).filter(F.col("documents") > rules.host_share * F.col("host_documents"))
             .groupBy("source").agg(F.collect_list("line").alias("frequent")))
 
 
