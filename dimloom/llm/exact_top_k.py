@@ -1,67 +1,58 @@
 """Exact top-k search by inner product with the threshold algorithm.
 
 Candidates lie in hashed blocks.  In each, every dimension has a list of the
-candidates sorted by that component.  A query reads its lists from their best
-ends in step, scores what it meets, and stops when no candidate still unseen
-can reach its k-th best score.  The best of all blocks are merged.
+candidates sorted by that component.  The queries of a block read the lists
+together from their ends in step and score what they meet.  A query stops when
+no candidate still unseen can reach its k-th best score.  The best of all blocks
+are merged.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-
-def usable(vector: Column) -> Column:
-    """True for vectors that are neither null nor hold a null, NaN or infinite component."""
-    return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """One row a vector, shorter ones filled up with zeros."""
-    lengths = np.asarray(vectors.value_lengths()).astype(np.int64)
-    out = np.zeros((len(vectors), width), dtype=np.int64)
-    column = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out[np.repeat(np.arange(len(vectors)), lengths), column] = vectors.flatten().to_numpy(zero_copy_only=False)
-    return out
+from dimloom.llm.vectors import Best, Products, matrix, widest
 
 
 class SortedLists:
     """The candidates of a block with one sorted list for each dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.products = ids, Products(vectors)
         self.order = np.argsort(vectors, axis=0, kind="stable")
         self.values = np.take_along_axis(vectors, self.order, axis=0)
 
-    def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best candidates but the query itself; smaller ids win ties."""
+    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Best:
+        """The ``k`` best candidates of each query but itself."""
         n = len(self.ids)
-        used = np.flatnonzero(query)
-        weights = query[used]
-        seen = self.ids == query_id
-        found, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        best, active = Best(len(queries), k), np.arange(len(queries))
+        seen = np.zeros(n, dtype=bool)
         depth, step = 0, 16
-        while depth < n:
-            until = min(n, depth + step) if len(used) else n
-            rows = np.arange(depth, until)[:, None]
-            met = np.unique(self.order[np.where(weights > 0, n - 1 - rows, rows), used]) if len(used) else np.arange(n)
+        while depth < n and len(active):
+            until = min(n, depth + step)
+            asked = queries[active]
+            ends = np.concatenate([self.order[n - until:n - depth, (asked > 0).any(axis=0)].ravel(), self.order[depth:until, (asked < 0).any(axis=0)].ravel()])
+            met = np.unique(ends) if until < n else np.arange(n)
             met = met[~seen[met]]
             seen[met] = True
-            found = np.concatenate([found, met])
-            scores = np.concatenate([scores, self.vectors[met] @ query])
+            scores = self.products(asked, met)
+            far = scores >= best.kth[active, None]
+            far &= query_ids[active, None] != self.ids[met]
+            if len(met) > k:
+                # No more than the best of these can matter, and the query itself may be one of them.
+                far &= scores >= np.partition(scores, len(met) - k - 1, axis=1)[:, len(met) - k - 1, None]
+            who, which = np.nonzero(far)
+            best.add(active[who], self.ids[met[which]], scores[who, which])
             depth, step = until, step * 2
-            if len(scores) >= k:
-                kth = np.partition(scores, len(scores) - k)[len(scores) - k]
-                edge = self.values[np.where(weights > 0, n - depth, depth - 1), used]
-                if kth > weights @ edge:
-                    break
-        best = np.lexsort((self.ids[found], -scores))[:k]
-        return self.ids[found][best], scores[best]
+            if depth < n:
+                reachable = (np.maximum(asked, 0) * self.values[n - depth] + np.minimum(asked, 0) * self.values[depth - 1]).sum(axis=1)
+                active = active[best.kth[active] <= reachable]
+        return best
 
 
-def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 1024, query_rows: int = 4096) -> DataFrame:
+def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8192, query_rows: int = 1024) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` highest inner products of each query.
 
     Both tables hold vec_id and ``vector``, an array of integers whose products
@@ -73,16 +64,10 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: i
         return df.filter("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
     def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        query_vectors, vectors = asked.column("vector").combine_chunks(), rows.column("vector").combine_chunks()
-        width = max([0] + [int(v.value_lengths().to_numpy(zero_copy_only=False).max()) for v in (query_vectors, vectors) if len(v)])
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        if len(query_vectors) and len(vectors):
-            lists = SortedLists(rows.column("vec_id").to_numpy(), _matrix(vectors, width))
-            for query_id, query in zip(asked.column("vec_id").to_numpy(), _matrix(query_vectors, width), strict=True):
-                ids, scores = lists.top(query_id, query, k)
-                out.append((np.full(len(ids), query_id), ids, scores))
-        parts = [np.concatenate(x) if out else np.zeros(0, np.int64) for x in (zip(*out, strict=True) if out else ((), (), ()))]
-        return pa.table({"query_id": parts[0], "vec_id": parts[1], "score": parts[2]})
+        width = widest(asked.column("vector"), rows.column("vector"))
+        ids = asked.column("vec_id").to_numpy()
+        best = SortedLists(rows.column("vec_id").to_numpy(), matrix(rows.column("vector"), width)).top(ids, matrix(asked.column("vector"), width), k)
+        return pa.table({"query_id": ids[best.search], "vec_id": best.ids, "score": best.scores})
 
     queries, candidates = tidy(queries), tidy(candidates)
     blocks, parts = 1 + candidates.count() // block_rows, 1 + queries.count() // query_rows

@@ -1,4 +1,4 @@
-"""Jobs over a folder with the tables documents, embeddings and labels."""
+"""Jobs over a folder with the tables documents, embeddings, labels and pages."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from dimloom.llm import exact_top_k, licenses, line_rules, personal_data, quality, repeated_passages, sentencepiece_codec, similar_documents, source_mix, toxicity
+from dimloom.llm import exact_top_k, licenses, line_rules, personal_data, quality, repeated_passages, sentencepiece_codec, similar_documents, source_mix, toxicity, url_filter
 from dimloom.llm.tables import saved
+from dimloom.llm.vectors import usable
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,7 +22,7 @@ def _held_out(doc_id: Column) -> Column:
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 best inner products of every fiftieth embedding, in units of 1/256, among all others."""
-    vectors = _table(spark, root, "embeddings").filter(exact_top_k.usable(F.col("embedding")))
+    vectors = _table(spark, root, "embeddings").filter(usable(F.col("embedding")))
     vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x.cast("double"))).alias("vector"))
     return exact_top_k.exact_top_k(vectors.filter("vec_id % 50 = 0"), vectors, 5)
 
@@ -90,3 +91,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
     model = toxicity.fit_toxicity(docs, labels.filter(~_held_out(F.col("doc_id"))))
     return toxicity.score_toxicity(docs, model).select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+#: Hosts and paths of the crawl that are accepted or rejected by hand.
+URL_RULES = [
+    url_filter.Rule(True, "org", "/"),
+    url_filter.Rule(False, "example.org", "/es/"),
+    url_filter.Rule(False, "example.org", "/en/1"),
+    url_filter.Rule(True, "com", "/fr/"),
+    url_filter.Rule(False, "com", "/de/"),
+]
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is accepted, by the rules of the crawl or by what the URLs they decide look like."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
