@@ -4,7 +4,9 @@ Every distinct run of first turns is a node, and its parent lacks the last of
 them.  The tree is built from its deepest level up.  At each level the nodes
 that are left from below, cut by their last turn, meet the conversations that
 end there; rows of the same turns become one node, which sums up what its
-subtree has found so far.  Nothing looks at a level twice.
+subtree has found so far.  Nothing looks at a level twice.  What no other
+conversation shares is a chain, which hangs on its node as one row, so there are
+only as many levels to go through as conversations have turns in common.
 
 A turn is represented by a fixed-width mark (a digest of role and text, and its
 words), so texts aren't moved, and a node is known by the marks of its turns.
@@ -44,8 +46,24 @@ def marked_conversations(turns: DataFrame) -> DataFrame:
     return marks.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn"))["mark"].alias("turns"))
 
 
-def _without_last(trail: str) -> Column:
-    return F.substring(F.col(trail), F.lit(1), F.length(trail) - MARK)
+def _cut(trail: str, depth: Column) -> Column:
+    return F.substring(F.col(trail), F.lit(1), (depth * MARK).cast("int"))
+
+
+def _depth(trail: str) -> Column:
+    return (F.length(trail) / MARK).cast("int")
+
+
+def _with_shared_depth(whole: DataFrame) -> DataFrame:
+    """``whole`` with ``shared``, the turns at its start that a conversation has in common with any other."""
+    begins = whole.filter("trail != ''").select("conv_id", "trail", F.explode(F.sequence(F.lit(1), _depth("trail"))).alias("shared"))
+    begins = begins.select("conv_id", "shared", *[F.xxhash64(F.lit(seed), _cut("trail", F.col("shared"))).alias(f"key{seed}") for seed in (0, 1)])
+    common = begins.groupBy("key0", "key1").count().filter("count > 1").select("key0", "key1")
+    deepest = begins.join(common, ["key0", "key1"]).groupBy("conv_id").agg(F.max("shared").alias("shared"))
+    return whole.join(deepest, "conv_id", "left").fillna(0, "shared")
+
+
+_SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 
 
 def beginnings_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,37 +74,56 @@ def beginnings_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     training each node once saves in the subtree), and ``ends``, null if no
     conversation ends there.  Ends: ``ends`` and conv_id of every conversation.
     A conversation without turns ends at the root; no conversations make no
-    nodes.  Each id should occur once.  The steps are as many as the turns of
-    the longest conversation.
+    nodes.  Each id should occur once.
     """
+    def number(value: int) -> Column:
+        return F.lit(value).cast("long")
+
     trails = saved(conversations.filter("conv_id is not null").select(
         F.col("conv_id").cast("long"), F.coalesce(F.array_join("turns", ""), F.lit("")).alias("trail")), "conversation-trails")
     # Copies of a conversation are one row from here on.
     whole = saved(trails.groupBy("trail").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")), "whole-conversations")
-    longest = whole.agg(F.max(F.length("trail"))).first()[0]
     repeated = whole.filter("n_convs > 1").select("trail", F.col("conv_id").alias("ends"))
     ends = trails.join(repeated, "trail", "left").select(F.coalesce("ends", "conv_id").alias("ends"), "conv_id")
-    none = F.lit(0).cast("long")
-    nodes, below = None, None
-    for length in range(longest or 0, -1, -MARK):
-        rows = whole.filter(F.length("trail") == length).select(
-            "trail", "conv_id", "n_convs", none.alias("n_children"), none.alias("n_leaves"), none.alias("saved_tokens"), F.col("conv_id").alias("ends"))
+
+    words = F.transform(F.sequence(F.lit(1), _depth("trail")), lambda d: F.substring(F.col("trail"), (d * MARK - _WORDS + 1).cast("int"), F.lit(_WORDS)).try_cast("long"))
+
+    def saved_from(depth: Column) -> Column:
+        """Words that copies save from a turn on."""
+        later = F.aggregate(F.slice(words, depth, F.length("trail")), number(0), lambda total, n: total + F.coalesce(n, number(0)))
+        return F.when(F.col("n_convs") > 1, (F.col("n_convs") - 1) * later).otherwise(number(0))
+
+    whole = saved(_with_shared_depth(whole), "shared-depths")
+    alone = whole.filter(_depth("trail") > F.col("shared"))
+    begin, depth = F.col("shared") + 1, F.col("depth")
+    chains = alone.withColumn("depth", F.explode(F.sequence(begin, _depth("trail")))).select(
+        F.when(depth == begin, _cut("trail", F.col("shared"))).alias("parent"), "conv_id", depth.cast("long").alias("depth"), "n_convs",
+        (depth < _depth("trail")).cast("long").alias("n_children"), number(1).alias("n_leaves"), saved_from(depth).alias("saved_tokens"),
+        F.when(depth == _depth("trail"), F.col("conv_id")).alias("ends"))
+    entering = saved(
+        whole.filter(_depth("trail") == F.col("shared")).select(
+            "shared", "trail", "conv_id", "n_convs", number(0).alias("n_children"), number(0).alias("n_leaves"), number(0).alias("saved_tokens"), F.col("conv_id").alias("ends"))
+        .unionByName(alone.select("shared", _cut("trail", F.col("shared")).alias("trail"), "conv_id", "n_convs", number(1).alias("n_children"),
+                                  number(1).alias("n_leaves"), saved_from(begin).alias("saved_tokens"), F.lit(None).cast("long").alias("ends"))), "ended-conversations")
+
+    nodes = None
+    below = None
+    for length in range(entering.agg(F.max("shared")).first()[0] or 0, -1, -1):
+        rows = entering.filter(F.col("shared") == length).drop("shared")
         if below is not None:
-            rows = rows.unionByName(below.select(_without_last("trail").alias("trail"), "conv_id", "n_convs", F.lit(1).cast("long").alias("n_children"),
+            rows = rows.unionByName(below.select(_cut("trail", F.lit(length)).alias("trail"), "conv_id", "n_convs", number(1).alias("n_children"),
                                                  "n_leaves", "saved_tokens", F.lit(None).cast("long").alias("ends")))
-        words = F.coalesce(F.right("trail", F.lit(_WORDS)).try_cast("long"), none)
-        level = rows.groupBy("trail").agg(F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")],
-                                          F.max("ends").alias("ends"))
-        level = saved(level.withColumns({"n_leaves": F.greatest("n_leaves", F.lit(1)), "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * words}), "tree-level")
-        if below is not None:
-            parents = level.select(F.col("trail").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-            done = below.join(parents, _without_last("trail") == F.col("parent"))
-            nodes = done.drop("parent") if nodes is None else nodes.unionByName(done.drop("parent"))
-        below = level
-    root = below.withColumn("parent_conv_id", F.lit(None).cast("long"))
-    nodes = root if nodes is None else nodes.unionByName(root)
-    return nodes.select("conv_id", (F.length("trail") / MARK).cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
-                        "saved_tokens", "ends"), ends
+        last = F.coalesce(F.right("trail", F.lit(_WORDS)).try_cast("long"), number(0))
+        below = rows.groupBy("trail").agg(F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in _SUMS], F.max("ends").alias("ends"))
+        below = saved(below.withColumns({"n_leaves": F.greatest("n_leaves", number(1)), "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * last}), "tree-level")
+        nodes = below if nodes is None else nodes.unionByName(below)
+    parents = nodes.select(F.col("trail").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    met = nodes.select(F.when(F.col("trail") != "", _cut("trail", _depth("trail") - 1)).alias("parent"), "conv_id", _depth("trail").cast("long").alias("depth"), *_SUMS, "ends")
+    columns = ["conv_id", "depth", "parent_conv_id", *_SUMS, "ends"]
+    hanging = met.unionByName(chains.filter("parent is not null")).join(parents, "parent").select(*columns)
+    root = met.filter("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long")).select(*columns)
+    inner = chains.filter("parent is null").withColumn("parent_conv_id", F.col("conv_id")).select(*columns)
+    return hanging.unionByName(root).unionByName(inner), ends
 
 
 def id_list_digests(members: DataFrame, group: str, member: str) -> DataFrame:
