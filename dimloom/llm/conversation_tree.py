@@ -103,8 +103,9 @@ def beginnings_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     entering = saved(
         whole.filter(_depth("trail") == F.col("shared")).select(
             "shared", "trail", "conv_id", "n_convs", number(0).alias("n_children"), number(0).alias("n_leaves"), number(0).alias("saved_tokens"), F.col("conv_id").alias("ends"))
-        .unionByName(alone.select("shared", _cut("trail", F.col("shared")).alias("trail"), "conv_id", "n_convs", number(1).alias("n_children"),
-                                  number(1).alias("n_leaves"), saved_from(begin).alias("saved_tokens"), F.lit(None).cast("long").alias("ends"))), "ended-conversations")
+        .unionByName(alone.withColumn("saved_tokens", saved_from(begin)).select(
+            "shared", _cut("trail", F.col("shared")).alias("trail"), "conv_id", "n_convs", number(1).alias("n_children"), number(1).alias("n_leaves"),
+            "saved_tokens", F.lit(None).cast("long").alias("ends"))), "ended-conversations")
 
     nodes = None
     below = None
