@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 from dimloom.session import new_output_dir, scratch_root
 
@@ -22,3 +22,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small table through the shared checkpoint folder."""
     scratch_root(df.sparkSession)
     return df.checkpoint()
+
+
+def drawn(df: DataFrame, draw: Column, rows: int) -> DataFrame:
+    """The ``rows`` rows with the smallest ``draw``, an integer; more where the last ones are equal.
+
+    Only the draws are sorted; the rows stay where they are.
+    """
+    last = df.select(draw.alias("draw")).orderBy("draw").limit(rows).agg(F.max("draw")).first()[0]
+    return df.filter(F.lit(False)) if last is None else df.filter(draw <= last)

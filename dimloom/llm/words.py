@@ -47,7 +47,7 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _power_table(1 << max(22, int(size).bit_length()))
+    return _power_table(1 << max(20, int(size).bit_length()))
 
 
 def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
