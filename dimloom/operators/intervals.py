@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.keys import date_time_keys
 from dimloom.operators.sequence import neighbour, ordered_scan, same_group
+from dimloom.specs import FactSpec
+
+WORK_ITEM_FACT = FactSpec("state_fact", entity=("work_item_id",), state=("status_id",), tie_break=("history_id",))
 
 # Reasons a state row cannot enter the fact, in the order they are checked.
 REJECT_REASONS = ("no_start", "end_before_start", "unknown_status", "unknown_office", "unknown_item")
@@ -92,6 +95,27 @@ def as_deliveries(fact: DataFrame) -> DataFrame:
                        F.col("start_ts").alias("start_date"), F.col("reported_end").alias("end_date"), "landed_at")
 
 
+def close_intervals(starts: DataFrame, spec: FactSpec, carry: tuple[str, ...] = (), index: str | None = None) -> DataFrame:
+    """The intervals of the fact that ``spec`` declares, from one row per start with its ``reported_end``.
+
+    Adds ``end_ts``, which is the reported end or, where that is missing or
+    later, the next start of the same entity; ``is_current``, true on each
+    entity's last interval; ``next_start_ts``; the date and time keys; and
+    ``prev_*`` for each column in ``carry``, from the entity's interval before.
+    """
+    entity = list(spec.entity)
+    scanned = ordered_scan(starts, spec.order, carry=[*entity, spec.start, *carry], index=index)
+    next_start = neighbour("_next", spec.start, entity)
+    reported = F.col("reported_end")
+    out = scanned.withColumns({
+        "end_ts": F.when(next_start.isNotNull() & (reported.isNull() | (reported > next_start)), next_start).otherwise(reported),
+        "is_current": ~same_group("_next", entity),
+        "next_start_ts": next_start,
+        **{f"prev_{c}": neighbour("_prev", c, entity) for c in carry},
+    })
+    return out.withColumns({**date_time_keys(F.col(spec.start), "start"), **date_time_keys(F.col("end_ts"), "end")})
+
+
 def build_intervals(clean: DataFrame, sequence: bool = False, assignees: DataFrame | None = None,
                     mergeable: bool = False) -> DataFrame:
     """The fact rows from clean deliveries.
@@ -109,21 +133,7 @@ def build_intervals(clean: DataFrame, sequence: bool = False, assignees: DataFra
     folded = fold_deliveries(clean)
     if assignees is not None:
         folded = folded.drop("staff_id").join(assignees.select("work_item_id", "staff_id"), "work_item_id")
-    order = ["work_item_id", "start_ts", "history_id", "status_id"]
-    scanned = ordered_scan(folded, order, carry=["work_item_id", "start_ts", "status_id", "location_id"],
-                           index="position" if sequence else None)
-    grp = ["work_item_id"]
-    next_start = neighbour("_next", "start_ts", grp)
-    end = (F.when(next_start.isNotNull() & (F.col("reported_end").isNull() | (F.col("reported_end") > next_start)),
-                  next_start).otherwise(F.col("reported_end")))
-    out = scanned.withColumns({
-        "end_ts": end,
-        "is_current": ~same_group("_next", grp),
-        "next_start_ts": next_start,
-        "prev_status_id": neighbour("_prev", "status_id", grp),
-        "prev_location_id": neighbour("_prev", "location_id", grp),
-    })
-    out = out.withColumns({**date_time_keys(F.col("start_ts"), "start"), **date_time_keys(F.col("end_ts"), "end")})
+    out = close_intervals(folded, WORK_ITEM_FACT, carry=("status_id", "location_id"), index="position" if sequence else None)
     extra = ["position", "next_start_ts", "prev_status_id", "prev_location_id"] if sequence else []
     extra += ["reported_end", "landed_at"] if mergeable else []
     return out.select(*FACT_COLUMNS, *extra)

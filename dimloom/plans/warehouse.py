@@ -1,10 +1,13 @@
 """The stored work-item warehouse and its loads.
 
-A warehouse is a folder.  Each load merges the landings gathered since the last
-one into the stored tables, writes all tables as a new version and then adds
+A warehouse is a folder.  Each load merges the landings that no earlier load
+took into the stored tables, writes all tables as a new version and then adds
 itself to the ``loads`` table.  Readers follow that table, so a version shows
 once it is complete, and a failed load leaves the last one as it was.
 
+What was taken is recorded per table and landing, in the version itself.  So a
+table can land later than the others, and nothing of it is skipped.
+
 ``fact_merge_legacy`` replays the original fact merge for comparison.
 """
 
@@ -43,10 +46,10 @@ LOAD_CUT = LEGACY_CUT = dt.datetime(2024, 1, 1)
 #: Key columns of each stored table.
 TABLE_KEYS = {spec.name if spec is not STAFF_SPEC else "manager": (spec.business_key, "valid_from") for spec in WORK_ITEM_SYSTEM.dimensions}
 TABLE_KEYS["state_fact"] = ("work_item_id", "start_ts", "status_id")
-#: What a load needs besides: rows to try again, and who each item is assigned to.
-_HELPERS = ("rejects", "assignments")
-_LOADS = ("load_no int, table_name string, rows_before long, rows_added long, rows_changed long, rows_after long, "
-          "version string, loaded_through timestamp_ntz")
+#: What a load needs besides: rows to try again, who each item is assigned to, and the landings taken so far.
+_HELPERS = ("rejects", "assignments", "taken")
+_LOADS = "load_no int, table_name string, rows_before long, rows_added long, rows_changed long, rows_after long, version string"
+_TAKEN = "table_name string, landed_at timestamp_ntz, rows long, load_no int"
 LOAD_COLUMNS = ["load_no", "table_name", "rows_before", "rows_added", "rows_changed", "rows_after"]
 
 
@@ -115,29 +118,73 @@ def _changes(name: str, before: DataFrame | None, after: DataFrame) -> DataFrame
                       F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(name))
 
 
+def taken_landings(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each landing that a committed load took: table_name, landed_at, rows and load_no."""
+    stored = stored_tables(spark, warehouse)
+    return stored["taken"] if stored else spark.createDataFrame([], _TAKEN)
+
+
+def _not_taken(rows: DataFrame, name: str, taken: DataFrame) -> DataFrame:
+    """``rows`` of the landings that are still to load."""
+    return rows.join(taken.where(F.col("table_name") == name).select("landed_at"), "landed_at", "left_anti").select(*rows.columns)
+
+
 def load_gathered(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str, before: dt.datetime | None = None) -> bool:
-    """Load all landings since the last load, or those of them ``before`` a time; False if a required table has no row yet."""
-    last = loads(spark, warehouse).agg(F.max("load_no").alias("load_no"), F.max("loaded_through").alias("through")).first()
+    """Load all landings that no load took yet, or those of them ``before`` a time; False if a required table has none.
+
+    ``raw`` holds what has arrived.  A landing is a table's rows of one
+    ``landed_at``, which arrive together.  Each dimension's own landings have to
+    arrive in order, those of different tables don't.
+    """
+    stored = stored_tables(spark, warehouse)
+    taken = stored.get("taken", spark.createDataFrame([], _TAKEN))
     rows = dict(raw)
     for name in WORK_ITEM_SYSTEM.required_landings:
-        if last.through is not None:
-            rows[name] = rows[name].where(F.col("landed_at") > ts_lit(last.through))
-        if before is not None:
-            rows[name] = rows[name].where(F.col("landed_at") < ts_lit(before))
+        rows[name] = _not_taken(raw[name] if before is None else raw[name].where(F.col("landed_at") < ts_lit(before)), name, taken)
     if not _ready(rows):
         return False
-    through = max(rows[name].agg(F.max("landed_at")).first()[0] for name in WORK_ITEM_SYSTEM.required_landings)
-    stored = stored_tables(spark, warehouse)
+    load_no = 1 + (loads(spark, warehouse).agg(F.max("load_no")).first()[0] or 0)
+    counted = [rows[name].groupBy("landed_at").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "landed_at", "rows", F.lit(load_no).alias("load_no"))
+               for name in WORK_ITEM_SYSTEM.required_landings]
     version = f"versions/{uuid.uuid4().hex}"
-    written = write_version(merge_landings(stored, rows), f"{warehouse}/{version}")
+    written = write_version(merge_landings(stored, rows) | {"taken": reduce(DataFrame.unionByName, [taken, *counted]).coalesce(1)}, f"{warehouse}/{version}")
     report = reduce(DataFrame.unionByName, [_changes(name, stored.get(name), written[name]) for name in TABLE_KEYS])
-    report = report.select(F.lit((last.load_no or 0) + 1).alias("load_no"), *LOAD_COLUMNS[1:], F.lit(version).alias("version"),
-                           ts_lit(through).alias("loaded_through"))
+    report = report.select(F.lit(load_no).alias("load_no"), *LOAD_COLUMNS[1:], F.lit(version).alias("version"))
     # This one small file commits the load.
     report.coalesce(1).write.mode("append").parquet(f"{warehouse}/loads")
     return True
 
 
+#: How long after its landing time a table arrives, where it does so late, and when the loads run.
+LATE_TABLES = {"state_history": dt.timedelta(days=31)}
+QUARTER_STARTS = [dt.datetime(2023 + (quarter + 1) // 4, (quarter + 1) % 4 * 3 + 1, 1) for quarter in range(9)]
+
+
+def load_late_tables(spark: SparkSession, root: str, late: dict[str, dt.timedelta] = LATE_TABLES, load_times: list[dt.datetime] = QUARTER_STARTS,
+                     warehouse: str | None = None) -> DataFrame:
+    """What each of several loads takes, and changes in the fact, when some tables arrive later than the others.
+
+    Without ``warehouse`` a new one is filled.  Every load sees what has arrived
+    by its time; a load at which a required table has nothing new takes nothing.
+    """
+    raw = _raw(spark, root)
+    warehouse = warehouse or new_output_dir(spark, "warehouse")
+    runs, number = [], loads(spark, warehouse).agg(F.max("load_no")).first()[0] or 0
+    for at in load_times:
+        arrived = {name: rows.where(F.col("landed_at") < ts_lit(at - late.get(name, dt.timedelta()))) if name in WORK_ITEM_SYSTEM.required_landings else rows
+                   for name, rows in raw.items()}
+        ready = load_gathered(spark, arrived, warehouse)
+        number += ready
+        runs.append((at, ready, number))
+    taken = taken_landings(spark, warehouse).groupBy("load_no").pivot("table_name", list(WORK_ITEM_SYSTEM.required_landings)).agg(F.sum("rows"))
+    fact = loads(spark, warehouse).where("table_name = 'state_fact'").select("load_no", "rows_after", "rows_added", "rows_changed")
+    counts = dict(zip(("work_item_rows", "state_history_rows", "employee_rows", "manager_rows"), WORK_ITEM_SYSTEM.required_landings, strict=True))
+    counts |= {"fact_rows": "rows_after", "fact_added": "rows_added", "fact_changed": "rows_changed"}
+    runs = spark.createDataFrame(runs, "load_at timestamp_ntz, ready boolean, load_no int")
+    return runs.join(taken, "load_no", "left").join(fact, "load_no", "left").select("load_at", "ready", *[
+        F.coalesce(F.when(F.col("ready") | F.lit(name == "fact_rows"), F.col(source)), F.lit(0)).cast("long").alias(name) for name, source in counts.items()])
+
+
 def load_warehouse_batch(spark: SparkSession, root: str, warehouse: str | None = None, cut: dt.datetime = LOAD_CUT) -> DataFrame:
     """Load the landings before ``cut``, then the later ones, and report per load and table what changed.
 
@@ -213,24 +260,25 @@ def clear_loaded_landings(spark: SparkSession, root: str, warehouse: str | None
     """Empty one system's landing tables of the landings that ``warehouse`` has loaded.
 
     Input tables are never deleted: the rows still to load are written as a
-    new landing version, and only the system's own tables are touched.
-    Without ``warehouse`` a new one first loads what landed before ``LOAD_CUT``.
-    Without a committed load nothing is cleared.  Returns per table the rows
-    before, cleared and kept.
+    new landing version, the loaded ones to an archive beside it, and only the
+    system's own tables are touched.  Without ``warehouse`` a new one first
+    loads what landed before ``LOAD_CUT``.  Without a committed load nothing is
+    cleared.  Returns per table the rows before, cleared and kept.
     """
     raw = _raw(spark, root)
     if warehouse is None:
         warehouse = new_output_dir(spark, "warehouse")
         load_gathered(spark, raw, warehouse, LOAD_CUT)
-    through = loads(spark, warehouse).agg(F.max("loaded_through")).first()[0]
-    loaded = F.lit(False) if through is None else F.coalesce(F.col("landed_at") <= ts_lit(through), F.lit(False))
+    taken = taken_landings(spark, warehouse)
     out = new_output_dir(spark, "landings")
     parts = []
     for name in system.required_landings:
-        write_table(raw[name].where(~loaded), f"{out}/{name}.parquet")
-        parts.append(raw[name].agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(loaded).alias("rows_cleared"),
-                                   F.count_if(~loaded).alias("rows_kept"))
-                     .select(F.lit(name).alias("table_name"), "rows_before", "rows_cleared", "rows_kept"))
+        loaded = taken.where(F.col("table_name") == name).select("landed_at")
+        archived = write_table(raw[name].join(loaded, "landed_at", "left_semi").select(*raw[name].columns), f"{out}/archive/{name}.parquet")
+        kept = write_table(_not_taken(raw[name], name, taken), f"{out}/{name}.parquet")
+        parts.append(archived.select(F.lit(1).alias("cleared")).unionByName(kept.select(F.lit(0).alias("cleared"))).agg(
+            F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("cleared") == 1).alias("rows_cleared"), F.count_if(F.col("cleared") == 0).alias("rows_kept"))
+            .select(F.lit(name).alias("table_name"), "rows_before", "rows_cleared", "rows_kept"))
     return reduce(DataFrame.unionByName, parts)
 
 

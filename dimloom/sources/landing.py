@@ -74,6 +74,18 @@ LANDING_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("description", T.StringType()),
     ]),
 }
+LANDING_SCHEMAS["hr_people"] = T.StructType([
+    T.StructField("person_id", T.LongType()),
+    T.StructField("first_name", T.StringType()),
+    T.StructField("last_name", T.StringType()),
+    T.StructField("landed_at", _TS),
+])
+LANDING_SCHEMAS["hr_employments"] = T.StructType([
+    T.StructField("person_id", T.LongType()),
+    T.StructField("job_title", T.StringType()),
+    T.StructField("hire_date", _TS),
+    T.StructField("landed_at", _TS),
+])
 LANDING_SCHEMAS["staff_managers"] = LANDING_SCHEMAS["staff_employees"]
 
 # The growing landing logs of the work-item system, and the key of each.

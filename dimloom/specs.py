@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -28,25 +28,26 @@ class DimensionSpec:
 
 @dataclass(frozen=True)
 class FactSpec:
-    """The timespan fact: one row per interval an item spent in a status.
+    """A timespan fact: one row per interval that something spent in a state.
 
-    ``item`` tracks the item through time, ``version_key`` identifies one
-    interval, and ``start``/``end``/``current`` name the interval columns.
-    ``legacy`` reproduces the original merge with its known faults.
+    ``entity`` columns tell what is tracked through time, and ``state`` columns
+    what tells two intervals apart that it starts at the same moment.
+    ``tie_break`` columns order such intervals before ``state`` does.
     """
 
-    item: str = "work_item_id"
-    status: str = "status_id"
-    location: str = "location_id"
-    staff: str = "staff_id"
+    name: str
+    entity: tuple[str, ...]
+    state: tuple[str, ...] = ()
+    tie_break: tuple[str, ...] = ()
     start: str = "start_ts"
-    end: str = "end_ts"
-    current: str = "is_current"
-    legacy: bool = False
 
     @property
-    def version_key(self) -> tuple[str, ...]:
-        return (self.item, self.start, self.status)
+    def key(self) -> tuple[str, ...]:
+        return (*self.entity, self.start, *self.state)
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        return (*self.entity, self.start, *self.tie_break, *self.state)
 
 
 @dataclass(frozen=True)
@@ -55,5 +56,5 @@ class WarehouseSpec:
 
     name: str
     required_landings: tuple[str, ...]
-    dimensions: tuple[DimensionSpec, ...] = field(default_factory=tuple)
-    fact: FactSpec = field(default_factory=FactSpec)
+    dimensions: tuple[DimensionSpec, ...] = ()
+    fact: FactSpec | None = None

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["state_history", "work_items", "staff_employees", "staff_managers", "staff_roles", "offices",
-          "priorities", "statuses"]
+          "priorities", "statuses", "hr_people", "hr_employments"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -1,6 +1,7 @@
 """Jobs follow what the landing folder holds."""
 
 import datetime as dt
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -11,7 +12,11 @@ from dimloom.sources.landing import LANDING_SCHEMAS, ingest_raw, read_landing
 
 def test_reports_see_rows_that_land_later(spark, sf001, tmp_path):
     root = str(tmp_path / "landings")
-    shutil.copytree(sf001, root, ignore=lambda _, names: [n for n in names if n.startswith("state_history")])
+    os.mkdir(root)
+    for name in os.listdir(sf001):
+        # Without the mode of the source, which can be read-only.
+        if name.removesuffix(".parquet") in LANDING_SCHEMAS and name != "state_history.parquet":
+            shutil.copyfile(f"{sf001}/{name}", f"{root}/{name}")
     history = read_landing(spark, sf001, "state_history")
     early = F.col("work_item_id") % 2 == 0
     ingest_raw(history.where(early), root, "state_history", F.col("landed_at"))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from dimloom.plans import calendar, checks, dimensions, facts, item_reports, reports, samples
+from dimloom.plans import calendar, checks, dimensions, facts, item_reports, reports, samples, staff
 from dimloom.plans.sql import available, load
 from tests.oracle import assert_same_rows, duck
 
@@ -73,6 +73,8 @@ JOBS = {
     "sla_in_working_days": item_reports.sla_in_working_days,
     "target_moves_by_priority": item_reports.target_moves_by_priority,
     "restated_month_ends": item_reports.restated_month_ends,
+    "build_staff_posting_fact": staff.build_staff_posting_fact,
+    "load_staff_from_hr": staff.load_staff_from_hr,
 }
 
 # Approximate jobs are checked against exact values with a tolerance elsewhere.

@@ -93,3 +93,20 @@ def test_gathered_loads_take_each_row_once(spark, sf001):
             assert rows is None or rows.count() == r[column]
     assert all(r.ready == all(r[c] for c in columns) for r in found)
     assert all(r.ready for r in found[:-1])
+
+
+def test_a_table_that_lands_late_is_loaded_later(spark, sf001):
+    stored = tempfile.mkdtemp(prefix="run-")
+    found = {r.load_at: r for r in W.load_late_tables(spark, sf001, load_times=[dt.datetime(2023, 1, 20), dt.datetime(2024, 1, 1), dt.datetime(2025, 4, 1)], warehouse=stored).collect()}
+    raw = W._raw(spark, sf001)
+    waiting, first, last = (found[at] for at in sorted(found))
+    assert not waiting.ready and waiting.fact_rows == waiting.state_history_rows == waiting.work_item_rows == 0
+    assert first.state_history_rows == raw["state_history"].where("landed_at < timestamp_ntz'2023-12-01'").count()
+    assert first.work_item_rows == raw["work_items"].where("landed_at < timestamp_ntz'2024-01-01'").count()
+    for column, name in (("state_history_rows", "state_history"), ("work_item_rows", "work_items"), ("employee_rows", "staff_employees"), ("manager_rows", "staff_managers")):
+        assert first[column] + last[column] == raw[name].count()
+    whole = facts.build_state_intervals(spark, sf001)
+    assert _rows(W.stored_tables(spark, stored)["state_fact"].select(*FACT_COLUMNS)) == _rows(whole)
+    assert (first.fact_rows + last.fact_added, last.fact_rows) == (whole.count(), whole.count())
+    again = W.load_late_tables(spark, sf001, load_times=[dt.datetime(2025, 4, 1)], warehouse=stored).first()
+    assert not again.ready and again.fact_rows == last.fact_rows and again.fact_changed == 0
