@@ -40,21 +40,28 @@ def peak_active_items(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF
     return counted.groupBy("staff_id").agg(F.max("items").alias("peak_items"), F.min_by("at", F.struct(-F.col("items"), F.col("at"))).alias("peak_start"))
 
 
-def completion_curve(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Share of items done within each number of days, per priority.
-
-    Items not done count among those at risk for as long as they were watched
-    (the product-limit estimate), so recent items do not pull the curve down.
-    """
+def watched_items(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Each item that had started, with its priority, assignee and the ``days`` until it was done, withdrawn or last seen."""
     (items,) = tables(spark, root, "work_items")
     now = ts_lit(as_of)
     per_item = intervals(spark, root).groupBy("work_item_id").agg(
-        F.min("start_ts").alias("first_start"), F.min(F.when(F.col("status_id") == DONE, F.col("start_ts"))).alias("done"),
+        F.min("start_ts").alias("first_start"), F.min(F.when(F.col("status_id") == DONE, F.col("start_ts"))).alias("done"), F.max("staff_id").alias("staff_id"),
         F.max(F.when(F.col("is_current") & (F.col("status_id") == WITHDRAWN), F.col("start_ts"))).alias("withdrawn"))
     watched = (per_item.where(F.col("first_start") <= now).withColumn("until", F.least(F.coalesce("done", "withdrawn", now), now))
                .withColumn("days", _apart("DAY", "first_start", "until").cast("int"))
                .join(latest_per_key(items, "work_item_id", ["priority_id"], ["landed_at", "priority_id"]), "work_item_id"))
-    counts = watched.groupBy("priority_id", "days").agg(F.count(F.lit(1)).alias("items"), F.count_if(F.col("done") <= now).alias("done_items"))
+    by_now = {f"is_{c}": F.coalesce(F.col(c) <= now, F.lit(False)) for c in ("done", "withdrawn")}
+    return watched.withColumns(by_now).select("work_item_id", "priority_id", "staff_id", "days", *by_now)
+
+
+def completion_curve(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Share of items done within each number of days, per priority.
+
+    Items not done count among those at risk for as long as they were watched
+    (the product-limit estimate), so recent items do not pull the curve down.
+    """
+    watched = watched_items(spark, root, as_of)
+    counts = watched.groupBy("priority_id", "days").agg(F.count(F.lit(1)).alias("items"), F.count_if("is_done").alias("done_items"))
     # From here on there is one row per priority and day of age.
     by_days = Window.partitionBy("priority_id").orderBy("days")
     counts = counts.withColumn("at_risk", F.sum("items").over(by_days.rowsBetween(0, Window.unboundedFollowing)))

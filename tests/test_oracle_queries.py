@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from dimloom.plans import calendar, checks, dimensions, facts, item_reports, reports, samples, staff
+from dimloom.plans import calendar, checks, dimensions, facts, flow_reports, item_reports, reports, samples, staff
 from dimloom.plans.sql import available, load
 from tests.oracle import assert_same_rows, duck
 
@@ -73,6 +73,10 @@ JOBS = {
     "sla_in_working_days": item_reports.sla_in_working_days,
     "target_moves_by_priority": item_reports.target_moves_by_priority,
     "restated_month_ends": item_reports.restated_month_ends,
+    "status_routes": flow_reports.status_routes,
+    "forecast_open_items": flow_reports.forecast_open_items,
+    "completions_by_role_held": flow_reports.completions_by_role_held,
+    "backlog_movements": flow_reports.backlog_movements,
     "build_staff_posting_fact": staff.build_staff_posting_fact,
     "load_staff_from_hr": staff.load_staff_from_hr,
 }
