@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from dimloom.functions.keys import ts_lit
 from dimloom.functions.predicates import legacy_active_flag
 from dimloom.operators.fact_merge import legacy_merge, legacy_stage
-from dimloom.operators.intervals import (FACT_COLUMNS, as_deliveries, build_intervals, classify_history, clean_rows,
+from dimloom.operators.intervals import (FACT_COLUMNS, WORK_ITEM_FACT, as_deliveries, build_intervals, classify_history, clean_rows,
                                           item_assignees, latest_per_key, rejects)
 from dimloom.operators.scd import merge_dimension, replay_landings
+from dimloom.operators.sequence import dense_keys
 from dimloom.plans.common import intervals, tables
 from dimloom.plans.dimensions import (EMPLOYEE_SPEC, LOCATION_SPEC, LOOKUP_AS_OF, STAFF_SPEC, STATUS_SPEC, WORK_ITEM_SPEC,
                                       employee_dimension, location_dimension, stage_locations, stage_staff,
@@ -74,19 +75,9 @@ def _ready(rows: dict[str, DataFrame]) -> bool:
     return all(not rows[name].isEmpty() for name in WORK_ITEM_SYSTEM.required_landings)
 
 
-def merge_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The warehouse tables after the landings in ``raw``, all later than those ``stored`` holds."""
-    assigned = raw["work_items"].select("landed_at", F.col("assigned_to").alias("staff_id")).distinct()
-    staged = {
-        "employee": (EMPLOYEE_SPEC, stage_staff(raw["staff_employees"], raw["staff_roles"], assigned, with_manager=True)),
-        "manager": (STAFF_SPEC, stage_staff(raw["staff_managers"], raw["staff_roles"])),
-        "work_item": (WORK_ITEM_SPEC, stage_work_items(raw["work_items"], raw["priorities"])),
-    }
-    new = {name: replay_landings(rows, spec, target=stored.get(name)).dimension for name, (spec, rows) in staged.items()}
-    as_of = ts_lit(LOOKUP_AS_OF)
-    new["location"] = merge_dimension(stored.get("location"), stage_locations(raw["offices"]), LOCATION_SPEC, as_of)[0]
-    new["status"] = merge_dimension(stored.get("status"), stage_statuses(raw["statuses"]), STATUS_SPEC, as_of)[0]
-
+def merge_fact_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The fact, its rejects and the items' assignments after the landings in ``raw``, which no load has taken."""
+    new = {}
     headers = raw["work_items"].select("work_item_id", "assigned_to", "landed_at")
     history = raw["state_history"]
     if stored:
@@ -105,6 +96,21 @@ def merge_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> d
     return new
 
 
+def merge_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The warehouse tables after the landings in ``raw``, all later than those ``stored`` holds."""
+    assigned = raw["work_items"].select("landed_at", F.col("assigned_to").alias("staff_id")).distinct()
+    staged = {
+        "employee": (EMPLOYEE_SPEC, stage_staff(raw["staff_employees"], raw["staff_roles"], assigned, with_manager=True)),
+        "manager": (STAFF_SPEC, stage_staff(raw["staff_managers"], raw["staff_roles"])),
+        "work_item": (WORK_ITEM_SPEC, stage_work_items(raw["work_items"], raw["priorities"])),
+    }
+    new = {name: replay_landings(rows, spec, target=stored.get(name)).dimension for name, (spec, rows) in staged.items()}
+    as_of = ts_lit(LOOKUP_AS_OF)
+    new["location"] = merge_dimension(stored.get("location"), stage_locations(raw["offices"]), LOCATION_SPEC, as_of)[0]
+    new["status"] = merge_dimension(stored.get("status"), stage_statuses(raw["statuses"]), STATUS_SPEC, as_of)[0]
+    return new | merge_fact_landings(stored, raw)
+
+
 def _changes(name: str, before: DataFrame | None, after: DataFrame) -> DataFrame:
     """Rows of a table before and after a load, and how many keys are new or hold other values."""
     keys = list(TABLE_KEYS[name])
@@ -234,6 +240,36 @@ def gathered_loads(spark: SparkSession, root: str) -> DataFrame:
                                 + ", ".join(f"{c} long" for c in columns) + ", waited_for string")
 
 
+def publish_fact_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The fact rows that each quarter's landings added or changed, under row numbers that never change.
+
+    Each load reads the fact that the one before stored, numbers its new rows
+    after the greatest number in use, and writes what changed apart.  A quarter
+    whose changes ``warehouse`` already holds publishes nothing again.
+    """
+    raw = dict(zip(names := ("state_history", "work_items", "statuses", "offices"), tables(spark, root, *names), strict=True))
+    warehouse = warehouse or new_output_dir(spark, "published_fact")
+    quarter = F.date_trunc("quarter", "landed_at").cast("timestamp_ntz")
+    # A handful of quarters, however many rows land in them.
+    quarters = sorted(r.quarter for r in raw["state_history"].select(quarter.alias("quarter")).union(raw["work_items"].select(quarter)).distinct().collect())
+    key, stored, published = list(WORK_ITEM_FACT.key), {}, []
+    for load_no, begin in enumerate(quarters, 1):
+        folder = f"{warehouse}/load_no={load_no}"
+        if not table_exists(spark, f"{folder}/changes/_SUCCESS"):
+            rows = raw | {name: raw[name].where(quarter == ts_lit(begin)) for name in ("state_history", "work_items")}
+            merged = write_version(merge_fact_landings(stored, rows), f"{folder}/merged")
+            fact, values = merged["state_fact"], F.struct(*[c for c in FACT_COLUMNS if c not in key])
+            old = stored.get("state_fact", fact.limit(0).withColumn("rn", F.lit(0).cast("long")))
+            joined = fact.join(old.select(*key, "rn", values.alias("_old")), key, "left")
+            added = dense_keys(joined.where("rn is null").drop("rn"), key, "rn", start=old.agg(F.max("rn")).first()[0] or 0)
+            numbered = joined.where("rn is not null").unionByName(added.select(*joined.columns))
+            numbered = write_table(numbered.withColumn("action", F.when(F.col("_old").isNull(), "insert").when(~F.col("_old").eqNullSafe(values), "change")).drop("_old"), f"{folder}/fact")
+            write_table(numbered.where("action is not null").select("rn", "action", *FACT_COLUMNS), f"{folder}/changes")
+        stored = read_version(spark, f"{folder}/merged", ("rejects", "assignments")) | {"state_fact": spark.read.parquet(f"{folder}/fact")}
+        published.append(spark.read.parquet(f"{folder}/changes").select(F.lit(load_no).alias("load_no"), "rn", "action", *FACT_COLUMNS))
+    return reduce(DataFrame.unionByName, published)
+
+
 def fact_merge_legacy(spark: SparkSession, root: str, cut: dt.datetime = LEGACY_CUT) -> DataFrame:
     """The original fact merge over two loads, landings before ``cut`` and the rest.
 

@@ -110,3 +110,18 @@ def test_a_table_that_lands_late_is_loaded_later(spark, sf001):
     assert (first.fact_rows + last.fact_added, last.fact_rows) == (whole.count(), whole.count())
     again = W.load_late_tables(spark, sf001, load_times=[dt.datetime(2025, 4, 1)], warehouse=stored).first()
     assert not again.ready and again.fact_rows == last.fact_rows and again.fact_changed == 0
+
+
+def test_published_changes_add_up_to_the_fact(spark, sf001):
+    stored = tempfile.mkdtemp(prefix="run-")
+    changes = W.publish_fact_changes(spark, sf001, stored).collect()
+    assert [tuple(r) for r in changes] == [tuple(r) for r in W.publish_fact_changes(spark, sf001, stored).collect()], "a repeated run publishes the same"
+    last, numbers = {}, {}
+    for r in sorted(changes, key=lambda r: (r.load_no, r.rn)):
+        assert (r.action == "insert") == (r.rn not in last) and numbers.setdefault(r.rn, (r.work_item_id, r.start_ts, r.status_id)) == (r.work_item_id, r.start_ts, r.status_id)
+        last[r.rn] = tuple(r[c] for c in FACT_COLUMNS)
+    assert sorted(last) == list(range(1, len(last) + 1))
+    for load_no in {r.load_no for r in changes}:
+        new = sorted((r.rn, numbers[r.rn]) for r in changes if r.load_no == load_no and r.action == "insert")
+        assert [k for _, k in new] == sorted(k for _, k in new)
+    assert Counter(last.values()) == _rows(facts.build_state_intervals(spark, sf001))
