@@ -29,7 +29,7 @@ MARK = "▁"
 _UNITS = re.compile(" +[^ ]*")
 #: Remembered pairs and words; older ones are forgotten beyond this, which costs time only.
 _REMEMBERED = 400_000
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 1_000_000
 
 
 class PrefixCodec:
