@@ -46,8 +46,8 @@ def tokenizer_model() -> str:
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """SentencePiece ids of every document."""
-    return sentencepiece_codec.encode_documents(_table(spark, root, "documents"), tokenizer_model())
+    """SentencePiece ids of every document, and whether decoding them gives its text back."""
+    return sentencepiece_codec.encode_documents(_table(spark, root, "documents"), tokenizer_model(), check=True)
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -3,12 +3,18 @@
 A text is a sequence of marked words: blanks become the mark and each word
 begins with one.  No piece spans two marked words, so every distinct word is
 encoded once.  Sorted words are a trie in depth-first order: each character of
-the trie gets one forward state, the best encoding of the word up to it, and
-all words below reuse it.
-
-For merge-based models the best encoding of a prefix is unique: it is that of a
-shorter prefix plus one piece that the merges would leave beside the last one.
-Results equal those of the sentencepiece library.
+the trie gets one forward state, the best last piece of the word up to it, and
+all words below reuse it.  Going back from a word's end along the last pieces
+gives its encoding.
+
+For unigram models the forward state is the Viterbi score: the greatest sum of
+piece scores that reaches the character.  Merge-based models define no such sum.
+There the best encoding of a prefix is unique: it is that of a shorter prefix
+plus one piece that the merges would leave beside the last one.
+
+Results equal those of the sentencepiece library, for models that leave texts as
+they are (identity normalisation, blanks kept) and write unknown characters as
+bytes.
 """
 
 from __future__ import annotations
@@ -27,13 +33,24 @@ from dimloom.llm.words import text_slices
 
 MARK = "▁"
 _UNITS = re.compile(" +[^ ]*")
-#: Remembered pairs and words; older ones are forgotten beyond this, which costs time only.
-_REMEMBERED = 400_000
+#: Remembered words and pairs of pieces; older ones are forgotten beyond this, which costs time only.
+_WORDS, _PAIRS = 100_000, 400_000
+#: How much less than the worst piece an unknown character scores.
+_UNKNOWN_PENALTY = 10.0
 _SLICE_BYTES = 1_000_000
 
 
+def _is_unigram(model: sentencepiece.SentencePieceProcessor) -> bool:
+    """Only models that score whole encodings can list the best few of them."""
+    try:
+        model.nbest_encode("a", nbest_size=1)
+    except RuntimeError:
+        return False
+    return True
+
+
 class PrefixCodec:
-    """Encodes and decodes with the merge-based model in ``model_file``."""
+    """Encodes and decodes with the unigram or merge-based model in ``model_file``."""
 
     def __init__(self, model_file: str) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -43,7 +60,12 @@ class PrefixCodec:
         special = [self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i) for i in range(size)]
         self.names = names
         self.scores = {names[i]: self.model.get_score(i) for i in range(size) if not special[i]}
-        self.ids = {name: i for i, name in enumerate(names) if not special[i] and self._merged(name) == [name]}
+        if len(self.byte_ids) < 256:
+            raise ValueError(f"{model_file} has no pieces for bytes, so unknown characters would be lost")
+        self.unigram = _is_unigram(self.model)
+        self.ids = {name: i for i, name in enumerate(names) if not special[i] and (self.unigram or self._merged(name) == [name])}
+        self.longest = max(map(len, self.ids))
+        self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         self.long_endings: dict[str, set[int]] = {}
         for name in self.ids:
             if len(name) > 2:
@@ -52,7 +74,7 @@ class PrefixCodec:
         self.raw = [b"" if special[i] else name.replace(MARK, " ").encode() for i, name in enumerate(names)]
         for byte, i in self.byte_ids.items():
             self.raw[i] = bytes([byte])
-        self.joined: dict[tuple[int, int], bool] = {}
+        self.joined: dict[int, bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -72,17 +94,18 @@ class PrefixCodec:
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the merges leave the two pieces as they are beside each other."""
-        found = self.joined.get((left, right))
+        pair = left * len(self.names) + right
+        found = self.joined.get(pair)
         if found is None:
-            if len(self.joined) >= _REMEMBERED:
+            if len(self.joined) >= _PAIRS:
                 self.joined.clear()
             a, b = self.names[left], self.names[right]
-            found = self.joined[left, right] = self._merged(a + b) == [a, b]
+            found = self.joined[pair] = self._merged(a + b) == [a, b]
         return found
 
     def _lengths(self, ending: str) -> list[int]:
         """Lengths of the pieces that a text with this ending, of three characters or a whole one, may end in; the longest first."""
-        if len(self.lengths) >= _REMEMBERED:
+        if len(self.lengths) >= _WORDS:
             self.lengths.clear()
         short = [n for n in (2, 1) if len(ending) >= n and ending[-n:] in self.ids]
         found = self.lengths[ending] = sorted(self.long_endings.get(ending, ()), reverse=True) + short
@@ -90,9 +113,9 @@ class PrefixCodec:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """The piece ids of each marked word."""
-        ids, lengths, joined = self.ids, self.lengths, self.joined
-        # states[n] is the encoding of the first n characters; no piece spans barrier[n].
-        states, barrier, before = [()], [0], ""
+        advance = self._advance_scored if self.unigram else self._advance_merged
+        # For the first n characters of the word: where the last piece begins, its id (None for bytes), and what the model needs besides.
+        begins, pieces, states, before = [0], [None], [0], ""
         found = {}
         for word in sorted(words):
             shared = 0
@@ -100,36 +123,75 @@ class PrefixCodec:
                 if a != b:
                     break
                 shared += 1
-            del states[shared + 1:], barrier[shared + 1:]
-            wall = barrier[-1]
-            for end in range(shared + 1, len(word) + 1):
-                ending = word[end - 3 if end - 3 > wall else wall:end]
-                for length in lengths.get(ending) or self._lengths(ending):
-                    piece = ids.get(word[end - length:end])
-                    if piece is not None and end - length >= wall:
-                        state = states[end - length]
-                        if end - length == wall or joined.get((state[-1], piece)) or self._stay_apart(state[-1], piece):
-                            states.append(state + (piece,))
-                            break
-                else:
-                    states.append(states[-1] + tuple(self.byte_ids[b] for b in word[end - 1].encode()))
-                    wall = end
-                barrier.append(wall)
-            found[word], before = states[-1], word
+            del begins[shared + 1:], pieces[shared + 1:], states[shared + 1:]
+            advance(word, begins, pieces, states)
+            found[word], before = self._path(word, begins, pieces), word
         return found
 
+    def _path(self, word: str, begins: list[int], pieces: list[int | None]) -> tuple[int, ...]:
+        """The ids along the last pieces, from the end of ``word`` to its start."""
+        path, end = [], len(word)
+        while end:
+            if pieces[end] is None:
+                path.extend(self.byte_ids[b] for b in reversed(word[end - 1].encode()))
+            else:
+                path.append(pieces[end])
+            end = begins[end]
+        return tuple(reversed(path))
+
+    def _advance_scored(self, word: str, begins: list[int], pieces: list[int | None], totals: list[float]) -> None:
+        """Viterbi's forward step for each new character; of equal scores the longest last piece counts."""
+        ids, scores = self.ids, self.scores
+        for end in range(len(begins), len(word) + 1):
+            best, begin, last = -np.inf, end - 1, None
+            for start in range(max(0, end - self.longest), end):
+                name = word[start:end]
+                if name in ids and totals[start] + scores[name] > best:
+                    best, begin, last = totals[start] + scores[name], start, ids[name]
+            if word[end - 1] not in ids and totals[end - 1] + self.unknown_score > best:
+                best, begin, last = totals[end - 1] + self.unknown_score, end - 1, None
+            begins.append(begin)
+            pieces.append(last)
+            totals.append(best)
+
+    def _advance_merged(self, word: str, begins: list[int], pieces: list[int | None], walls: list[int]) -> None:
+        """The only last piece that the merges allow for each new character; no piece spans a wall."""
+        ids, lengths, joined, size = self.ids, self.lengths, self.joined, len(self.names)
+        wall = walls[-1]
+        for end in range(len(begins), len(word) + 1):
+            ending = word[end - 3 if end - 3 > wall else wall:end]
+            for length in lengths.get(ending) or self._lengths(ending):
+                start = end - length
+                piece = ids.get(word[start:end])
+                if piece is not None and start >= wall and (start == wall or joined.get(pieces[start] * size + piece) or self._stay_apart(pieces[start], piece)):
+                    begins.append(start)
+                    pieces.append(piece)
+                    break
+            else:
+                begins.append(end - 1)
+                pieces.append(None)
+                wall = end
+            walls.append(wall)
+
+    @staticmethod
+    def _marked(unit: str) -> str:
+        """``unit`` with marks for the blanks it begins with."""
+        word = unit.lstrip(" ")
+        return MARK * (len(unit) - len(word)) + word
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts after one another, and where each text begins among them."""
         split = [_UNITS.findall(" " + text) if "  " in text or text[:1] == " " or text[-1:] == " " else [" " + w for w in text.split(" ")] if text else []
                  for text in texts]
-        if len(self.known) >= _REMEMBERED:
+        if len(self.known) >= _WORDS:
             self.known.clear()
         new = {unit for units in split for unit in units if unit not in self.known}
-        # Runs of blanks are pieces of equal rank, which have no unique best prefix.
-        runs = {unit for unit in new if unit.startswith("  ")}
+        # For merges, runs of blanks are pieces of equal rank, which have no unique best prefix.
+        runs = set() if self.unigram else {unit for unit in new if unit.startswith("  ")}
         for unit in runs:
             self.known[unit] = tuple(self.model.encode(unit[1:]))
-        self.known.update((word.replace(MARK, " ", 1), ids) for word, ids in self.encode_words(MARK + unit[1:] for unit in new - runs).items())
+        marked = {self._marked(unit): unit for unit in new - runs}
+        self.known.update((marked[word], ids) for word, ids in self.encode_words(marked).items())
         lengths = [0]
         parts = []
         for units in split:
@@ -147,21 +209,29 @@ def _codec(model_file: str) -> PrefixCodec:
     return PrefixCodec(model_file)
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, check: bool = False) -> DataFrame:
     """doc_id, ``ids`` (the pieces of the whole text) and ``n_ids`` of every row of ``docs``.
 
-    A null text has null ids, an empty one none.  ``model_file`` must be readable
-    on every executor.
+    A null text has null ids, an empty one none; repeated rows and null doc_ids
+    are encoded like others, and further columns are left out.  With ``check``
+    every encoding is decoded again, and ``restored`` tells whether that gives
+    the text back.  ``model_file`` must be readable on every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model_file)
         for batch in text_slices(batches, max_bytes=_SLICE_BYTES):
-            texts = batch.column("text")
-            ids, begins = codec.encode(texts.fill_null("").to_pylist())
-            lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids), mask=texts.is_null())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(np.diff(begins))], ["doc_id", "ids", "n_ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, n_ids long")
+            column = batch.column("text")
+            texts = column.to_pylist()
+            ids, begins = codec.encode([text or "" for text in texts])
+            lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids), mask=column.is_null())
+            columns = {"doc_id": batch.column("doc_id"), "ids": lists, "n_ids": pa.array(np.diff(begins))}
+            if check:
+                restored = [None if text is None else codec.decode(ids[a:b].tolist()) == text for text, a, b in zip(texts, begins, begins[1:])]
+                columns["restored"] = pa.array(restored, pa.bool_())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, n_ids long" + (", restored boolean" if check else "")
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
