@@ -178,8 +178,15 @@ def place_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, shards: int | None = None, seed: int = 0) -> DataFrame:
-    """The mixed documents with all their columns, one row a copy, shard by shard in a shuffled order."""
-    sized = saved(measured(docs.select("doc_id", "source", "text"), seed).drop("text"), "mix-sizes")
-    placed = place_documents(measured(docs, seed), plan_mix(sized, weights, max_repeats, shards, seed))
-    copies = placed.select(*docs.columns, F.posexplode("shards").alias("copy", "shard"))
-    return copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "doc_id", "copy")).select(*docs.columns)
+    """The mixed documents with all their columns, one row a copy, shard by shard in a shuffled order.
+
+    Rows without a source form a source of their own.  Null and empty texts
+    count nothing and come along with the copies of their block.  Repeated rows
+    are documents like others.  Columns may have any name, as each row travels
+    as one value.
+    """
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("document"))
+    sized = saved(measured(rows.drop("document"), seed).drop("text"), "mix-sizes")
+    placed = place_documents(measured(rows, seed).drop("text"), plan_mix(sized, weights, max_repeats, shards, seed))
+    copies = placed.select("doc_id", "document", F.posexplode("shards").alias("copy", "shard"))
+    return copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "doc_id", "copy")).select("document.*")
