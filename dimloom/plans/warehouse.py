@@ -1,4 +1,4 @@
-"""The stored work-item warehouse and its loads.
+"""Stored warehouses and their loads.
 
 A warehouse is a folder.  Each load merges the landings that no earlier load
 took into the stored tables, writes all tables as a new version and then adds
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.keys import ts_lit
 from dimloom.functions.predicates import legacy_active_flag
+from dimloom.operators.extracts import merge_extracts
 from dimloom.operators.fact_merge import legacy_merge, legacy_stage
 from dimloom.operators.intervals import (FACT_COLUMNS, WORK_ITEM_FACT, as_deliveries, build_intervals, classify_history, clean_rows,
                                           item_assignees, latest_per_key, rejects)
@@ -37,44 +39,19 @@ from dimloom.session import new_output_dir
 from dimloom.sources.sinks import read_version, table_exists, write_table, write_version
 from dimloom.specs import WarehouseSpec
 
-WORK_ITEM_SYSTEM = WarehouseSpec(
-    name="work_items",
-    required_landings=("work_items", "state_history", "staff_employees", "staff_managers"),
-    dimensions=(EMPLOYEE_SPEC, STAFF_SPEC, WORK_ITEM_SPEC, LOCATION_SPEC, STATUS_SPEC),
-)
 LOAD_CUT = LEGACY_CUT = dt.datetime(2024, 1, 1)
 
-#: Key columns of each stored table.
-TABLE_KEYS = {spec.name if spec is not STAFF_SPEC else "manager": (spec.business_key, "valid_from") for spec in WORK_ITEM_SYSTEM.dimensions}
-TABLE_KEYS["state_fact"] = ("work_item_id", "start_ts", "status_id")
-#: What a load needs besides: rows to try again, who each item is assigned to, and the landings taken so far.
-_HELPERS = ("rejects", "assignments", "taken")
 _LOADS = "load_no int, table_name string, rows_before long, rows_added long, rows_changed long, rows_after long, version string"
 _TAKEN = "table_name string, landed_at timestamp_ntz, rows long, load_no int"
 LOAD_COLUMNS = ["load_no", "table_name", "rows_before", "rows_added", "rows_changed", "rows_after"]
 
 
-def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    names = [*WORK_ITEM_SYSTEM.required_landings, "staff_roles", "offices", "priorities", "statuses"]
-    return dict(zip(names, tables(spark, root, *names)))
-
-
 def loads(spark: SparkSession, warehouse: str) -> DataFrame:
     """The committed loads of a warehouse, one row for each load and table."""
     path = f"{warehouse}/loads"
     return spark.read.schema(_LOADS).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], _LOADS)
 
 
-def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """The tables of the last committed version; none before the first load."""
-    last = loads(spark, warehouse).orderBy(F.desc("load_no")).first()
-    return {} if last is None else read_version(spark, f"{warehouse}/{last.version}", [*TABLE_KEYS, *_HELPERS])
-
-
-def _ready(rows: dict[str, DataFrame]) -> bool:
-    return all(not rows[name].isEmpty() for name in WORK_ITEM_SYSTEM.required_landings)
-
-
 def merge_fact_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The fact, its rejects and the items' assignments after the landings in ``raw``, which no load has taken."""
     new = {}
@@ -111,10 +88,54 @@ def merge_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> d
     return new | merge_fact_landings(stored, raw)
 
 
-def _changes(name: str, before: DataFrame | None, after: DataFrame) -> DataFrame:
+def merge_declared(system: WarehouseSpec, stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables that ``system`` declares after the landings in ``raw``, and the keys skipped for contradicting rows."""
+    new, skipped = {}, []
+    for spec in system.dimensions:
+        rows = system.stages[spec.name](raw)
+        result = replay_landings(rows.withColumn("_row", F.struct(*rows.columns)), spec, target=stored.get(spec.name))
+        new[spec.name] = result.dimension
+        skipped.append(result.conflicts.select(F.lit(spec.name).alias("table_name"), F.col(spec.business_key).cast("string").alias("member"), "landed_at"))
+    if system.fact:
+        spec = system.fact
+        landings = reduce(DataFrame.union, [raw[name].select("landed_at") for name in system.required_landings]).distinct()
+        last = ts_lit(stored["taken"].agg(F.max("landed_at")).first()[0]) if stored else F.lit(None)
+        new[spec.name], left_out = merge_extracts(stored.get(spec.name), system.stages[spec.name](raw), landings, last, spec, system.fact_value)
+        skipped.append(left_out.select(F.lit(spec.name).alias("table_name"), F.concat_ws(",", *spec.entity).alias("member"), "landed_at"))
+    return new | {"skipped": reduce(DataFrame.unionByName, [*([stored["skipped"]] if stored else []), *skipped])}
+
+
+WORK_ITEM_SYSTEM = WarehouseSpec(
+    name="work_items",
+    required_landings=("work_items", "state_history", "staff_employees", "staff_managers"),
+    dimensions=(EMPLOYEE_SPEC, replace(STAFF_SPEC, name="manager"), WORK_ITEM_SPEC, LOCATION_SPEC, STATUS_SPEC),
+    fact=WORK_ITEM_FACT,
+    merge=merge_landings,
+    # Rows to try again, and who each item is assigned to.
+    helpers=("rejects", "assignments"),
+)
+TABLE_KEYS = WORK_ITEM_SYSTEM.table_keys
+
+
+def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    names = [*WORK_ITEM_SYSTEM.required_landings, "staff_roles", "offices", "priorities", "statuses"]
+    return dict(zip(names, tables(spark, root, *names)))
+
+
+def stored_tables(spark: SparkSession, warehouse: str, system: WarehouseSpec = WORK_ITEM_SYSTEM) -> dict[str, DataFrame]:
+    """The tables of the last committed version; none before the first load."""
+    last = loads(spark, warehouse).orderBy(F.desc("load_no")).first()
+    return {} if last is None else read_version(spark, f"{warehouse}/{last.version}", [*system.table_keys, *system.helpers, "taken"])
+
+
+def _ready(rows: dict[str, DataFrame], system: WarehouseSpec = WORK_ITEM_SYSTEM) -> bool:
+    return all(not rows[name].isEmpty() for name in system.required_landings)
+
+
+def _changes(name: str, before: DataFrame | None, after: DataFrame, system: WarehouseSpec) -> DataFrame:
     """Rows of a table before and after a load, and how many keys are new or hold other values."""
-    keys = list(TABLE_KEYS[name])
-    left_out = {*keys, "staff_sk", "work_item_sk", "location_sk", "status_sk", "reported_end", "landed_at"}
+    keys = list(system.table_keys[name])
+    left_out = {*keys, *(spec.surrogate_key for spec in system.dimensions), "reported_end", "landed_at"}
     values = F.struct(*[c for c in after.columns if c not in left_out])
     old = (after.limit(0) if before is None else before).select(*keys, values.alias("_old"))
     joined = after.select(*keys, values.alias("_new")).join(old, keys, "left")
@@ -124,9 +145,9 @@ def _changes(name: str, before: DataFrame | None, after: DataFrame) -> DataFrame
                       F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(name))
 
 
-def taken_landings(spark: SparkSession, warehouse: str) -> DataFrame:
+def taken_landings(spark: SparkSession, warehouse: str, system: WarehouseSpec = WORK_ITEM_SYSTEM) -> DataFrame:
     """Each landing that a committed load took: table_name, landed_at, rows and load_no."""
-    stored = stored_tables(spark, warehouse)
+    stored = stored_tables(spark, warehouse, system)
     return stored["taken"] if stored else spark.createDataFrame([], _TAKEN)
 
 
@@ -135,26 +156,38 @@ def _not_taken(rows: DataFrame, name: str, taken: DataFrame) -> DataFrame:
     return rows.join(taken.where(F.col("table_name") == name).select("landed_at"), "landed_at", "left_anti").select(*rows.columns)
 
 
-def load_gathered(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str, before: dt.datetime | None = None) -> bool:
+def _whole_landings(rows: dict[str, DataFrame], system: WarehouseSpec, taken: DataFrame) -> dict[str, DataFrame]:
+    """``rows`` of the landings that every required table has, without those from before the last one taken."""
+    last = taken.agg(F.max("landed_at")).first()[0]
+    landings = reduce(DataFrame.intersect, [rows[name].select("landed_at") for name in system.required_landings])
+    landings = landings if last is None else landings.where(F.col("landed_at") > ts_lit(last))
+    return rows | {name: rows[name].join(landings, "landed_at", "left_semi").select(*rows[name].columns) for name in system.required_landings}
+
+
+def load_gathered(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str, before: dt.datetime | None = None,
+                  system: WarehouseSpec = WORK_ITEM_SYSTEM) -> bool:
     """Load all landings that no load took yet, or those of them ``before`` a time; False if a required table has none.
 
     ``raw`` holds what has arrived.  A landing is a table's rows of one
     ``landed_at``, which arrive together.  Each dimension's own landings have to
     arrive in order, those of different tables don't.
     """
-    stored = stored_tables(spark, warehouse)
+    stored = stored_tables(spark, warehouse, system)
     taken = stored.get("taken", spark.createDataFrame([], _TAKEN))
     rows = dict(raw)
-    for name in WORK_ITEM_SYSTEM.required_landings:
+    for name in system.required_landings:
         rows[name] = _not_taken(raw[name] if before is None else raw[name].where(F.col("landed_at") < ts_lit(before)), name, taken)
-    if not _ready(rows):
+    if system.whole_landings:
+        rows = _whole_landings(rows, system, taken)
+    if not _ready(rows, system):
         return False
     load_no = 1 + (loads(spark, warehouse).agg(F.max("load_no")).first()[0] or 0)
     counted = [rows[name].groupBy("landed_at").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "landed_at", "rows", F.lit(load_no).alias("load_no"))
-               for name in WORK_ITEM_SYSTEM.required_landings]
+               for name in system.required_landings]
+    merged = system.merge(stored, rows) if system.merge else merge_declared(system, stored, rows)
     version = f"versions/{uuid.uuid4().hex}"
-    written = write_version(merge_landings(stored, rows) | {"taken": reduce(DataFrame.unionByName, [taken, *counted]).coalesce(1)}, f"{warehouse}/{version}")
-    report = reduce(DataFrame.unionByName, [_changes(name, stored.get(name), written[name]) for name in TABLE_KEYS])
+    written = write_version(merged | {"taken": reduce(DataFrame.unionByName, [taken, *counted]).coalesce(1)}, f"{warehouse}/{version}")
+    report = reduce(DataFrame.unionByName, [_changes(name, stored.get(name), written[name], system) for name in system.table_keys])
     report = report.select(F.lit(load_no).alias("load_no"), *LOAD_COLUMNS[1:], F.lit(version).alias("version"))
     # This one small file commits the load.
     report.coalesce(1).write.mode("append").parquet(f"{warehouse}/loads")
@@ -305,7 +338,7 @@ def clear_loaded_landings(spark: SparkSession, root: str, warehouse: str | None
     if warehouse is None:
         warehouse = new_output_dir(spark, "warehouse")
         load_gathered(spark, raw, warehouse, LOAD_CUT)
-    taken = taken_landings(spark, warehouse)
+    taken = taken_landings(spark, warehouse, system)
     out = new_output_dir(spark, "landings")
     parts = []
     for name in system.required_landings:

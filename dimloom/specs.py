@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+
+Tables = dict[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -52,9 +57,30 @@ class FactSpec:
 
 @dataclass(frozen=True)
 class WarehouseSpec:
-    """A named source system, the landing tables it needs and its targets."""
+    """A named source system: the landing tables it needs and the tables it fills.
+
+    ``stages`` gives for each dimension and the fact a function that makes its
+    rows from the landings; the fact tells what each entity held, in the column
+    ``fact_value``, in full extracts.  A system whose tables need more than that
+    brings ``merge`` instead, from its stored tables and new landings to its
+    tables after them, and names what it stores besides in ``helpers``.
+
+    With ``whole_landings`` only landings that every required table has are
+    loaded, in ascending order.
+    """
 
     name: str
     required_landings: tuple[str, ...]
     dimensions: tuple[DimensionSpec, ...] = ()
     fact: FactSpec | None = None
+    fact_value: str | None = None
+    stages: Mapping[str, Callable[[Tables], DataFrame]] = field(default_factory=dict)
+    merge: Callable[[Tables, Tables], Tables] | None = None
+    helpers: tuple[str, ...] = ("skipped",)
+    whole_landings: bool = False
+
+    @property
+    def table_keys(self) -> dict[str, tuple[str, ...]]:
+        """Key columns of each table that the system fills."""
+        keys = {spec.name: (spec.business_key, "valid_from") for spec in self.dimensions}
+        return keys | ({self.fact.name: self.fact.key} if self.fact else {})

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from dimloom.plans import calendar, checks, dimensions, facts, flow_reports, item_reports, reports, samples, staff
+from dimloom.plans import calendar, checks, dimensions, facts, flow_reports, hr_warehouse, item_reports, reports, samples, staff
 from dimloom.plans.sql import available, load
 from tests.oracle import assert_same_rows, duck
 
@@ -79,6 +79,7 @@ JOBS = {
     "backlog_movements": flow_reports.backlog_movements,
     "build_staff_posting_fact": staff.build_staff_posting_fact,
     "load_staff_from_hr": staff.load_staff_from_hr,
+    "load_hr_warehouse": hr_warehouse.load_hr_warehouse,
 }
 
 # Approximate jobs are checked against exact values with a tolerance elsewhere.

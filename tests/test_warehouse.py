@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimloom.operators.intervals import FACT_COLUMNS
-from dimloom.plans import dimensions, facts, warehouse as W
+from dimloom.plans import dimensions, facts, hr_warehouse as HR, warehouse as W
 
 BUILT = {"employee": (dimensions.build_employee_dimension, "staff_sk"), "manager": (dimensions.build_manager_dimension, "staff_sk"),
          "work_item": (dimensions.build_work_item_dimension, "work_item_sk"), "location": (dimensions.build_location_dimension, "location_sk"),
@@ -125,3 +125,33 @@ def test_published_changes_add_up_to_the_fact(spark, sf001):
         new = sorted((r.rn, numbers[r.rn]) for r in changes if r.load_no == load_no and r.action == "insert")
         assert [k for _, k in new] == sorted(k for _, k in new)
     assert Counter(last.values()) == _rows(facts.build_state_intervals(spark, sf001))
+
+
+def _hr_rows(spark):
+    """Extracts of a few people, made up for the test: titles change, contradict each other, end and come back."""
+    day = [dt.datetime(2024, month, 1, 2) for month in range(1, 8)]
+    titles = {1: ["Clerk", "clerk ", "Judge", "Judge", None, "Clerk", "Clerk"], 2: ["", "Clerk", ("Clerk", "Judge"), "Clerk", "", "Clerk", ("a", "b")],
+              3: [("a", "b"), "", "Judge", ("a", None), "", "", ""], 4: ["Clerk", ("a", "b"), "", "", "", "Clerk", ""]}
+    held = [(person, title, None, at) for person, row in titles.items() for at, told in zip(day, row) if told != "" for title in (told if isinstance(told, tuple) else (told, told))]
+    people = [(person, "Ann", "Lee" if at < day[3] or person != 1 else "Day", at) for person in titles for at in day]
+    # An extract that only one of the tables has isn't loaded.
+    held.append((1, "Other", None, dt.datetime(2024, 3, 15)))
+    return {"hr_people": spark.createDataFrame(people, "person_id long, first_name string, last_name string, landed_at timestamp_ntz"),
+            "hr_employments": spark.createDataFrame(held, "person_id long, job_title string, hire_date timestamp_ntz, landed_at timestamp_ntz")}, day
+
+
+def test_hr_extracts_loaded_one_by_one_or_together_agree(spark):
+    raw, day = _hr_rows(spark)
+    together, apart = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    assert W.load_gathered(spark, raw, together, system=HR.HR_SYSTEM) and not W.load_gathered(spark, raw, together, system=HR.HR_SYSTEM)
+    for until in (*day[1:4], day[5], None):
+        assert W.load_gathered(spark, raw, apart, until, HR.HR_SYSTEM)
+    one, many = (W.stored_tables(spark, place, HR.HR_SYSTEM) for place in (together, apart))
+    for name in ("title_held", "skipped", "person", "job_title"):
+        keys = [c for c in one[name].columns if c.endswith("_sk")]
+        assert _rows(one[name], keys) == _rows(many[name], keys), name
+    found = {(r.person_id, r.start_ts.month): (r.job_title, r.end_ts and r.end_ts.month, r.is_current) for r in one["title_held"].collect()}
+    assert found == {(1, 1): ("clerk", 3, False), (1, 3): ("judge", 5, False), (1, 5): (None, 6, False), (1, 6): ("clerk", None, True),
+                     (2, 2): ("clerk", 5, False), (2, 6): ("clerk", None, True), (3, 3): ("judge", 5, True), (4, 1): ("clerk", 3, False), (4, 6): ("clerk", 7, True)}
+    assert {(r.member, r.landed_at.month) for r in one["skipped"].where("table_name = 'title_held'").collect()} == {("2", 3), ("2", 7), ("3", 1), ("3", 4), ("4", 2)}
+    assert [(r.person_name, r.is_current) for r in one["person"].where("person_id = 1").orderBy("valid_from").collect()] == [("Ann Lee", False), ("Ann Day", True)]
