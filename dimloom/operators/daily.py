@@ -30,19 +30,31 @@ def expand_daily(intervals: DataFrame, as_of_day: dt.date | str) -> DataFrame:
                     F.explode(F.sequence(first, last)).alias("day")))
 
 
-def close_of_play(intervals: DataFrame, as_of_day: dt.date | str) -> DataFrame:
-    """One row per (item, day) tracked: the state at the end of that day.
+def owned_days(intervals: DataFrame, as_of_day: dt.date | str) -> DataFrame:
+    """``intervals`` with the run of days at whose close each is the item's state, ``first_day`` to ``last_day``.
 
     Needs ``next_start_ts`` from ``build_intervals(..., sequence=True)``.
+    Intervals that own no day drop out.
     """
     asof = _lit_date(as_of_day)
     first = F.to_date("start_ts")
     nxt = F.to_date("next_start_ts")
     own_end = F.coalesce(F.to_date("end_ts"), asof)
     last = F.when(nxt.isNotNull() & (nxt <= asof), F.least(own_end, F.date_sub(nxt, 1))).otherwise(own_end)
-    owned = intervals.where(first <= asof).withColumn("_last", last).where(F.col("_last") >= first)
-    return owned.select("work_item_id", F.explode(F.sequence(first, F.col("_last"))).alias("day"),
-                        "status_id", "location_id", "staff_id")
+    return intervals.where(first <= asof).withColumns({"first_day": first, "last_day": last}).where("last_day >= first_day")
+
+
+def close_of_play(intervals: DataFrame, as_of_day: dt.date | str) -> DataFrame:
+    """One row per (item, day) tracked: the state at the end of that day."""
+    return owned_days(intervals, as_of_day).select("work_item_id", F.explode(F.sequence("first_day", "last_day")).alias("day"),
+                                                   "status_id", "location_id", "staff_id")
+
+
+def by_month(runs: DataFrame) -> DataFrame:
+    """The runs of ``owned_days`` cut where a month ends, with ``month``, its first day."""
+    months = F.sequence(F.trunc("first_day", "month"), F.trunc("last_day", "month"), F.expr("interval 1 month"))
+    return (runs.withColumn("month", F.explode(months))
+            .withColumns({"first_day": F.greatest("first_day", "month"), "last_day": F.least("last_day", F.last_day("month"))}))
 
 
 def state_on_day(intervals: DataFrame, day: dt.date | str) -> DataFrame:

@@ -52,8 +52,11 @@ def loads(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.schema(_LOADS).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], _LOADS)
 
 
-def merge_fact_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The fact, its rejects and the items' assignments after the landings in ``raw``, which no load has taken."""
+def merge_fact_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame], sequence: bool = False) -> dict[str, DataFrame]:
+    """The fact, its rejects and the items' assignments after the landings in ``raw``, which no load has taken.
+
+    With ``sequence`` the fact also has the ordering columns of ``build_intervals``.
+    """
     new = {}
     headers = raw["work_items"].select("work_item_id", "assigned_to", "landed_at")
     history = raw["state_history"]
@@ -69,7 +72,7 @@ def merge_fact_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame])
     if stored:
         new["rejects"] = new["rejects"].unionByName(stored["rejects"].where(~again))
         clean = clean.unionByName(as_deliveries(stored["state_fact"]))
-    new["state_fact"] = build_intervals(clean, assignees=assignees, mergeable=True)
+    new["state_fact"] = build_intervals(clean, sequence=sequence, assignees=assignees, mergeable=True)
     return new
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from dimloom.plans import calendar, checks, dimensions, facts, flow_reports, hr_warehouse, item_reports, reports, samples, staff
+from dimloom.plans import calendar, checks, daily_states, dimensions, facts, flow_reports, hr_warehouse, item_reports, reports, samples, staff
 from dimloom.plans.sql import available, load
 from tests.oracle import assert_same_rows, duck
 
@@ -77,6 +77,7 @@ JOBS = {
     "forecast_open_items": flow_reports.forecast_open_items,
     "completions_by_role_held": flow_reports.completions_by_role_held,
     "backlog_movements": flow_reports.backlog_movements,
+    "refresh_daily_states": daily_states.refresh_daily_states,
     "build_staff_posting_fact": staff.build_staff_posting_fact,
     "load_staff_from_hr": staff.load_staff_from_hr,
     "load_hr_warehouse": hr_warehouse.load_hr_warehouse,
