@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.keys import ts_lit
 from dimloom.operators.daily import by_month, owned_days
+from dimloom.operators.intervals import WORK_ITEM_FACT, as_deliveries, classify_history, clean_rows, close_intervals, fold_deliveries, latest_per_key
 from dimloom.plans.common import tables
 from dimloom.plans.item_reports import LANDING_TIME, MONTH_ENDS
-from dimloom.plans.warehouse import merge_fact_landings
 from dimloom.session import new_output_dir
-from dimloom.sources.sinks import read_version, table_exists, write_version
+from dimloom.sources.sinks import table_exists
 
 #: One row for each load and month that it wrote, and one without a month for the load itself.
 _LOADS = "load_no int, month date, rows_added long, rows_removed long, rows_changed long, content string, version string"
 _DAILY = "work_item_id long, day date, status_id short, location_id short, staff_id long, change string"
+_INTERVALS = ("work_item_id long, start_ts timestamp_ntz, status_id short, history_id long, location_id short, "
+              "reported_end timestamp_ntz, landed_at timestamp_ntz, end_ts timestamp_ntz, next_start_ts timestamp_ntz")
+_INTERVALS_COLUMNS = [column.split()[0] for column in _INTERVALS.split(", ")]
 _STATE = ["status_id", "location_id", "staff_id"]
 
 
@@ -67,6 +70,24 @@ def _contents(runs: DataFrame) -> dict[dt.date, str]:
     return {r.month: r.content for r in runs.groupBy("month").agg(F.concat_ws("-", bits(1), bits(2)).alias("content")).collect()}
 
 
+def _merge(spark: SparkSession, before: str | None, landed: dict[str, DataFrame], after: str) -> DataFrame:
+    """The intervals of all known items after ``landed``; written, with the items' headers, for the next load.
+
+    Intervals whose item is not known yet are kept too, and count once its header lands.
+    """
+    headers = landed["work_items"].select("work_item_id", "assigned_to", "landed_at")
+    clean = clean_rows(classify_history(landed["state_history"], landed["statuses"], landed["offices"])).drop("elapsed_days")
+    if before:
+        headers = headers.unionByName(spark.read.schema(headers.schema).parquet(f"{before}/headers"))
+        clean = clean.unionByName(as_deliveries(spark.read.schema(_INTERVALS).parquet(f"{before}/intervals")))
+    headers = latest_per_key(headers, "work_item_id", ["assigned_to", "landed_at"], ["landed_at", "assigned_to"])
+    intervals = close_intervals(fold_deliveries(clean), WORK_ITEM_FACT).select(*_INTERVALS_COLUMNS)
+    headers.write.parquet(f"{after}/headers")
+    intervals.write.parquet(f"{after}/intervals")
+    staff = spark.read.schema(headers.schema).parquet(f"{after}/headers").select("work_item_id", F.col("assigned_to").alias("staff_id"))
+    return spark.read.schema(_INTERVALS).parquet(f"{after}/intervals").join(staff, "work_item_id")
+
+
 def refresh(spark: SparkSession, warehouse: str, landed: dict[str, DataFrame], as_of_day: dt.date, load_no: int) -> None:
     """Bring the stored table up to ``as_of_day`` with the landings in ``landed``, which no earlier load took.
 
@@ -77,11 +98,10 @@ def refresh(spark: SparkSession, warehouse: str, landed: dict[str, DataFrame], a
     if any(r.load_no >= load_no for r in loads):
         return
     last = max((r for r in loads if r.month is None), key=lambda r: r.load_no, default=None)
-    stored = read_version(spark, f"{warehouse}/{last.version}", ("state_fact", "rejects", "assignments")) if last else {}
     version = f"versions/{uuid.uuid4().hex}"
-    merged = write_version(merge_fact_landings(stored, landed, sequence=True), f"{warehouse}/{version}")
+    merged = _merge(spark, f"{warehouse}/{last.version}" if last else None, landed, f"{warehouse}/{version}")
 
-    runs = by_month(owned_days(merged["state_fact"], as_of_day))
+    runs = by_month(owned_days(merged, as_of_day))
     contents, held = _contents(runs), _months_held(loads)
     differing = [m for m in sorted(contents.keys() | held.keys()) if m not in held or held[m].content != contents.get(m)]
     report = [(load_no, None, None, None, None, None, version)]
