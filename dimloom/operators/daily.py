@@ -11,6 +11,7 @@ aggregation and no shuffle on the item.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +45,10 @@ def owned_days(intervals: DataFrame, as_of_day: dt.date | str) -> DataFrame:
     return intervals.where(first <= asof).withColumns({"first_day": first, "last_day": last}).where("last_day >= first_day")
 
 
-def close_of_play(intervals: DataFrame, as_of_day: dt.date | str) -> DataFrame:
-    """One row per (item, day) tracked: the state at the end of that day."""
+def close_of_play(intervals: DataFrame, as_of_day: dt.date | str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (item, day) tracked: the state at the end of that day, and the columns in ``keep``."""
     return owned_days(intervals, as_of_day).select("work_item_id", F.explode(F.sequence("first_day", "last_day")).alias("day"),
-                                                   "status_id", "location_id", "staff_id")
+                                                   "status_id", "location_id", "staff_id", *keep)
 
 
 def by_month(runs: DataFrame) -> DataFrame:
@@ -68,12 +69,13 @@ def state_on_day(intervals: DataFrame, day: dt.date | str) -> DataFrame:
             .select("work_item_id", "_s.status_id", "_s.location_id", "_s.staff_id", "_s.start_ts"))
 
 
-def sla_status(daily: DataFrame, targets: DataFrame) -> DataFrame:
+def sla_status(daily: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """Days over target for (item, day) rows.
 
-    ``targets`` has work_item_id, target_date, completed_date as dates.
+    ``targets`` has work_item_id, target_date, completed_date as dates; without
+    it ``daily`` has these dates.
     """
-    j = daily.join(targets, "work_item_id", "left")
+    j = daily if targets is None else daily.join(targets, "work_item_id", "left")
     until = F.least(F.col("day"), F.col("completed_date"))
     days = F.when(F.col("target_date").isNotNull(),
                   F.greatest(F.lit(0), F.datediff(until, F.col("target_date"))))

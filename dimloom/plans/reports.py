@@ -75,8 +75,9 @@ def close_of_play_daily(spark: SparkSession, root: str, as_of_day: dt.date = AS_
 def sla_overdue_daily(spark: SparkSession, root: str, as_of_day: dt.date = AS_OF_DAY) -> DataFrame:
     """Per item and tracked day: past target or not, and by how many days."""
     (items,) = tables(spark, root, "work_items")
-    daily = close_of_play_daily(spark, root, as_of_day)
-    return sla_status(daily, item_targets(items)).select(
+    # Dates join the intervals, which are far fewer than their days.
+    dated = intervals(spark, root, sequence=True).join(item_targets(items), "work_item_id", "left")
+    return sla_status(close_of_play(dated, as_of_day, keep=("target_date", "completed_date"))).select(
         "work_item_id", "day", "status_id", "target_date", "completed_date", "days_over_sla", "is_overdue")
 
 
