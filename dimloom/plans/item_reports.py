@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.keys import ts_lit
 from dimloom.operators.intervals import classify_history, clean_rows, latest_per_key
-from dimloom.operators.sequence import ordered_scan
+from dimloom.operators.sequence import dealt, ordered_scan
 from dimloom.plans.common import intervals, tables
 from dimloom.plans.reports import ACTIVE, AS_OF, DONE, WITHDRAWN
 
@@ -115,12 +115,12 @@ def target_moves_by_priority(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(late_first & ~late_last).alias("hidden_late"))
 
 
-def _month_end_states(clean: DataFrame, month_ends: list[dt.date]) -> DataFrame:
+def _month_end_states(clean: DataFrame, month_ends: list[dt.date], rows: int) -> DataFrame:
     """The status of every item at close of play on each of ``month_ends``, from deliveries with ``seen``, the first of these that knows them.
 
     What counts is the item's latest start so far, as earlier intervals end
     there at the latest.  So first that start is found for each month end, and
-    only its deliveries are folded.
+    only its deliveries are folded.  There are up to ``rows`` deliveries.
     """
     deliveries = clean.where(F.col("seen") < len(month_ends))
     latest = deliveries.groupBy("work_item_id", "seen").agg(F.max("start_date").alias("start_date"))
@@ -128,7 +128,8 @@ def _month_end_states(clean: DataFrame, month_ends: list[dt.date]) -> DataFrame:
     by_month = Window.partitionBy("work_item_id").orderBy("seen")
     latest = latest.withColumns({"start_date": F.max("start_date").over(by_month), "until": F.coalesce(F.lead("seen").over(by_month), F.lit(len(month_ends)))})
     latest = latest.select("work_item_id", "start_date", F.explode(F.sequence(F.col("seen"), F.col("until") - 1)).alias("month"))
-    folded = (latest.join(deliveries, ["work_item_id", "start_date"]).where("seen <= month").groupBy("work_item_id", "month", "start_date", "status_id")
+    start = ("work_item_id", "start_date")
+    folded = (dealt(latest, rows, *start).join(dealt(deliveries, rows, *start), list(start)).where("seen <= month").groupBy("work_item_id", "month", "start_date", "status_id")
               .agg(F.min("state_history_id").alias("history_id"), F.max("end_date").alias("end_date")))
     last = folded.groupBy("work_item_id", "month").agg(F.max(F.struct("start_date", "history_id", "status_id", "end_date")).alias("state"))
     day = F.element_at(F.array(*[F.lit(d) for d in month_ends]), F.col("month") + 1)
@@ -147,11 +148,11 @@ def restated_month_ends(spark: SparkSession, root: str, month_ends: list[dt.date
     mornings = [ts_lit(dt.datetime.combine(day + dt.timedelta(days=1), LANDING_TIME)) for day in month_ends]
     clean = clean_rows(classify_history(history, statuses, offices)).withColumn("seen", started)
     headers = items.groupBy("work_item_id").agg(F.min("landed_at").alias("known_from"))
-    clean = clean.join(headers, "work_item_id")
-    reported = _month_end_states(clean.withColumn("seen", F.greatest("seen", index(F.greatest("landed_at", "known_from"), mornings))), month_ends)
+    clean, rows = clean.join(headers, "work_item_id"), history.count()
+    reported = _month_end_states(clean.withColumn("seen", F.greatest("seen", index(F.greatest("landed_at", "known_from"), mornings))), month_ends, rows)
     both = (reported.withColumn("reported", F.lit(1)).withColumn("restated", F.lit(0))
-            .unionByName(_month_end_states(clean, month_ends).withColumn("reported", F.lit(0)).withColumn("restated", F.lit(1))))
-    per_item = both.groupBy("day", "status_id", "work_item_id").agg(F.sum("reported").alias("reported"), F.sum("restated").alias("restated"))
+            .unionByName(_month_end_states(clean, month_ends, rows).withColumn("reported", F.lit(0)).withColumn("restated", F.lit(1))))
+    per_item = dealt(both, 2 * rows, "work_item_id").groupBy("day", "status_id", "work_item_id").agg(F.sum("reported").alias("reported"), F.sum("restated").alias("restated"))
     counts = per_item.groupBy("day", "status_id").agg(F.sum("reported").alias("reported_items"), F.sum("restated").alias("restated_items"),
                                                       F.count_if(F.col("reported") != F.col("restated")).alias("differing_items"))
     names = statuses.select("status_id", F.col("description").alias("status_name"))

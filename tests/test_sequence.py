@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimloom.operators.sequence import dense_keys, neighbour, ordered_scan, overlapping_pairs
+from dimloom.operators.sequence import ROWS_IN_A_TASK, dealt, dense_keys, neighbour, ordered_scan, overlapping_pairs
 
 SCHEMA = T.StructType([T.StructField("g", T.LongType()), T.StructField("t", T.LongType()),
                        T.StructField("v", T.LongType())])
@@ -62,3 +62,9 @@ def test_overlapping_pairs_brute_force(spark):
             if a[0] == b[0] and a[1] < b[1] and a[2] < (b[3] if b[3] is not None else big)
             and b[2] < (a[3] if a[3] is not None else big)}
     assert got == want
+
+
+def test_parts_grow_with_the_rows(spark, skewed):
+    df, _ = skewed
+    assert dealt(df, 100 * ROWS_IN_A_TASK, "g").rdd.getNumPartitions() == 100
+    assert sorted(dealt(df, 100 * ROWS_IN_A_TASK, "g").collect()) == sorted(dealt(df, 1, "g").collect()) == sorted(df.collect())
