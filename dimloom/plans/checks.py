@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimloom.operators.checks import (conflicting_keys, in_range, max_length, not_null, readiness,
                                       rule_violations, unresolved_references, violating_rows)
-from dimloom.operators.sequence import overlapping_pairs
+from dimloom.operators.sequence import dealt, overlapping_pairs
 from dimloom.plans.common import tables
 from dimloom.session import new_output_dir
 from dimloom.sources.landing import LANDING_KEYS
@@ -100,19 +100,23 @@ def landing_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_redeliveries(spark: SparkSession, root: str) -> DataFrame:
-    """How often each state interval was delivered, repeated exactly or changed."""
+    """How often each state interval was delivered, repeated exactly or changed.
+
+    All deliveries of an interval move to one task, which counts copies, then contents, then intervals.
+    """
     (h,) = tables(spark, root, "state_history")
     content = [c for c in h.columns if c != "landed_at"]
-    copies = h.groupBy(*h.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per = copies.groupBy("state_history_id").agg(
-        F.sum("_copies").alias("deliveries"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct(F.struct(*content)).alias("distinct_contents"),
-        F.count_distinct("landed_at").alias("landings"),
-        F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
-    return per.select("state_history_id", F.col("deliveries").cast("long"), F.col("distinct_rows").cast("long"),
-                      (F.col("deliveries") - F.col("distinct_rows")).cast("long").alias("exact_repeats"),
-                      F.col("distinct_contents").cast("long"), F.col("landings").cast("long"),
-                      "first_landed", "last_landed")
+    copies = dealt(h, h.count(), "state_history_id").groupBy(*h.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    before = F.lag("landed_at").over(Window.partitionBy("state_history_id").orderBy("landed_at"))
+    copies = copies.withColumn("_new_landing", F.col("landed_at").isNotNull() & ~F.col("landed_at").eqNullSafe(before))
+    contents = copies.groupBy(*content).agg(
+        F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"), F.count_if("_new_landing").alias("_landings"),
+        F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last"))
+    per = contents.groupBy("state_history_id").agg(
+        F.sum("_copies").alias("deliveries"), F.sum("_rows").alias("distinct_rows"), F.count(F.lit(1)).alias("distinct_contents"),
+        F.sum("_landings").alias("landings"), F.min("_first").alias("first_landed"), F.max("_last").alias("last_landed"))
+    return per.select("state_history_id", "deliveries", "distinct_rows", (F.col("deliveries") - F.col("distinct_rows")).alias("exact_repeats"),
+                      "distinct_contents", "landings", "first_landed", "last_landed")
 
 
 def new_rows_per_landing(spark: SparkSession, root: str) -> DataFrame:
