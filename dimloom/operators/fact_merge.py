@@ -50,7 +50,7 @@ def merge_fact(prior: DataFrame | None, batch_clean: DataFrame, assignees: DataF
     deliveries = deliveries.join(assignees, "work_item_id")
     decided = accept_in_landing_order(deliveries)
     late = decided.where(~F.col("accepted")).drop("accepted", "staff_id")
-    rebuilt = build_intervals(decided.where("accepted").drop("accepted"))
+    rebuilt = build_intervals(decided.where("accepted").drop("accepted"), counted=deliveries)
     if prior is None:
         return rebuilt, late
     kept = prior.join(touched, "work_item_id", "left_anti").select(*FACT_COLUMNS)

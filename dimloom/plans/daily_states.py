@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.keys import ts_lit
 from dimloom.operators.daily import by_month, owned_days
-from dimloom.operators.intervals import WORK_ITEM_FACT, as_deliveries, classify_history, clean_rows, close_intervals, fold_deliveries, latest_per_key
+from dimloom.operators.intervals import as_deliveries, classify_history, clean_rows, item_intervals, latest_per_key
 from dimloom.plans.common import tables
 from dimloom.plans.item_reports import LANDING_TIME, MONTH_ENDS
 from dimloom.session import new_output_dir
@@ -81,9 +81,9 @@ def _merge(spark: SparkSession, before: str | None, landed: dict[str, DataFrame]
         headers = headers.unionByName(spark.read.schema(headers.schema).parquet(f"{before}/headers"))
         clean = clean.unionByName(as_deliveries(spark.read.schema(_INTERVALS).parquet(f"{before}/intervals")))
     headers = latest_per_key(headers, "work_item_id", ["assigned_to", "landed_at"], ["landed_at", "assigned_to"])
-    intervals = close_intervals(fold_deliveries(clean), WORK_ITEM_FACT).select(*_INTERVALS_COLUMNS)
-    headers.write.parquet(f"{after}/headers")
-    intervals.write.parquet(f"{after}/intervals")
+    intervals = item_intervals(clean).select(*_INTERVALS_COLUMNS)
+    headers.write.option("compression", "zstd").parquet(f"{after}/headers")
+    intervals.write.option("compression", "zstd").parquet(f"{after}/intervals")
     staff = spark.read.schema(headers.schema).parquet(f"{after}/headers").select("work_item_id", F.col("assigned_to").alias("staff_id"))
     return spark.read.schema(_INTERVALS).parquet(f"{after}/intervals").join(staff, "work_item_id")
 

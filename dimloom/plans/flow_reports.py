@@ -24,7 +24,7 @@ def status_routes(spark: SparkSession, root: str) -> DataFrame:
     digest adds up in any order, so no item's history is gathered in one place.
     """
     steps = intervals(spark, root, sequence=True).where(~F.col("prev_status_id").eqNullSafe(F.col("status_id")))
-    steps = ordered_scan(steps.select("work_item_id", "position", "start_ts", "status_id"), ["position"], index="step")
+    steps = ordered_scan(steps.select("work_item_id", "position", "start_ts", "status_id"), ["work_item_id", "position"], index="step")
     begins = steps.groupBy("work_item_id").agg(F.min("step").alias("_first"))
     numbered = steps.join(begins, "work_item_id").withColumn("_number", F.col("step") - F.col("_first"))
     digest = [F.bit_xor(F.xxhash64(F.lit(seed), "_number", "status_id")).alias(f"_digest{seed}") for seed in (0, 1)]
