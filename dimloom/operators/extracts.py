@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimloom.operators.sequence import dealt
 from dimloom.specs import FactSpec
 
 
@@ -27,7 +28,7 @@ def merge_extracts(stored: DataFrame | None, extracts: DataFrame, landings: Data
     """
     entity, start = list(spec.entity), spec.start
     held = F.struct(value)
-    seen = (extracts.groupBy(*entity, "landed_at").agg(F.min(held).alias("held"), F.max(held).alias("_other"))
+    seen = (dealt(extracts, extracts.count(), *entity).groupBy(*entity, "landed_at").agg(F.min(held).alias("held"), F.max(held).alias("_other"))
             .select(*entity, "landed_at", "held", F.col("held").eqNullSafe(F.col("_other")).alias("_single"), F.lit(None).cast("timestamp_ntz").alias("_since")))
     skipped = seen.where(~F.col("_single")).select(*entity, "landed_at")
     landings = landings.select("landed_at").distinct()
@@ -41,7 +42,7 @@ def merge_extracts(stored: DataFrame | None, extracts: DataFrame, landings: Data
     missing = F.col("_following").isNotNull() & (F.col("_next").isNull() | (F.col("_next") > F.col("_following")))
     told = F.when(F.col("_single"), F.struct(F.coalesce("_since", "landed_at").alias("at"), F.col("held")))
     ended = F.when(missing, F.struct(F.col("_following").alias("at"), F.lit(None).cast(seen.schema["held"].dataType).alias("held")))
-    events = seen.join(following, "landed_at").withColumn("_next", next_seen).select(*entity, F.explode(F.array_compact(F.array(told, ended))).alias("_event")).select(*entity, "_event.*")
+    events = seen.join(F.broadcast(following), "landed_at").withColumn("_next", next_seen).select(*entity, F.explode(F.array_compact(F.array(told, ended))).alias("_event")).select(*entity, "_event.*")
     changes = events.withColumn("_before", F.lag("held").over(by_entity.orderBy("at"))).where(~F.col("held").eqNullSafe(F.col("_before")))
     periods = (changes.withColumn("end_ts", F.lead("at").over(by_entity.orderBy("at"))).where(F.col("held").isNotNull())
                .select(*entity, F.col("at").alias(start), f"held.{value}", "end_ts"))

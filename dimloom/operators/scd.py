@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.predicates import row_changed
-from dimloom.operators.sequence import checkpoint, dense_keys
+from dimloom.operators.sequence import checkpoint, dealt, dense_keys
 from dimloom.specs import DimensionSpec
 
 VALID_FROM, VALID_TO, CURRENT = "valid_from", "valid_to", "is_current"
@@ -80,6 +80,7 @@ def replay_landings(staged: DataFrame, spec: DimensionSpec, landing: str = "land
     if target is not None:
         held = target.where(CURRENT).withColumn(landing, F.col(VALID_FROM))
         scanned = scanned.unionByName(held.select(*columns, F.lit(True).alias("_held")))
+    scanned = dealt(scanned, marked.count(), bk)
     prev = F.lag(F.struct(F.lit(True).alias("_seen"), *[F.col(c) for c in spec.type2])).over(by_key)
     scanned = scanned.withColumn("_prev", prev).where(~F.col("_held")).drop("_held")
     has_prev = F.col("_prev").isNotNull()
