@@ -129,37 +129,27 @@ def legacy_merge(target: DataFrame | None, source: DataFrame) -> DataFrame:
     # Step 2: current target rows whose (staff, location, item) has a current
     # source row with a different start date and a different start time are
     # ended at that start; each matched source row is inserted.
+    # Both are read off the source rows of the same track, so the target moves once.
     track = ["staff_sk", "location_sk", "work_item_sk"]
-    s_cur = src.where("snapshot_current").select(*track, F.col("start_date_sk").alias("_sd"),
-                                                  F.col("start_time_sk").alias("_stm"),
-                                                  F.struct(*LEGACY_COLUMNS).alias("_src"))
-    t1 = checkpoint(t1.withColumn("_tid", F.monotonically_increasing_id()))
-    pairs = (t1.where("snapshot_current").join(s_cur, track)
-             .where((F.col("_sd") != F.col("start_date_sk")) & (F.col("_stm") != F.col("start_time_sk"))))
-    ends = pairs.groupBy("_tid").agg(F.max(F.struct("_sd", "_stm")).alias("_new_end"))
-    t2 = (t1.join(ends, "_tid", "left")
-          .withColumn("end_date_sk", F.coalesce(F.col("_new_end._sd"), F.col("end_date_sk")))
-          .withColumn("end_time_sk", F.coalesce(F.col("_new_end._stm"), F.col("end_time_sk")))
-          .withColumn("snapshot_current", F.when(F.col("_new_end").isNotNull(), F.lit(False))
-                      .otherwise(F.col("snapshot_current")))
-          .drop("_new_end", "_tid"))
-    inserts2 = pairs.select("_src.*")
-    t2 = t2.unionByName(inserts2.withColumn("rn", F.lit(None).cast("long")))
+    s_cur = src.where("snapshot_current").groupBy(*track).agg(F.collect_list(F.struct(*LEGACY_COLUMNS)).alias("_src"))
+    later = F.filter("_src", lambda s: (s.start_date_sk != F.col("start_date_sk")) & (s.start_time_sk != F.col("start_time_sk")))
+    t1 = t1.join(s_cur, track, "left").withColumn("_later", F.when(F.col("snapshot_current") & (F.size(later) > 0), later))
+    new_end = F.array_max(F.transform("_later", lambda s: F.struct(s.start_date_sk.alias("date"), s.start_time_sk.alias("time"))))
+    ended = {"end_date_sk": F.coalesce(new_end.date, "end_date_sk"), "end_time_sk": F.coalesce(new_end.time, "end_time_sk"),
+             "snapshot_current": F.col("snapshot_current") & F.col("_later").isNull()}
+    row = F.struct("rn", *[ended.get(c, F.col(c)).alias(c) for c in LEGACY_COLUMNS])
+    inserts2 = F.transform("_later", lambda s: F.struct(F.lit(None).cast("long").alias("rn"), *[s[c].alias(c) for c in LEGACY_COLUMNS]))
+    t2 = t1.select(F.explode(F.when(F.col("_later").isNull(), F.array(row)).otherwise(F.concat(F.array(row), inserts2))).alias("_row")).select("_row.*")
 
     # Step 3: rows equal on every key column and the start, where the source
     # has a greater end date or a greater end time, take the source end and flag.
     close_key = ["staff_sk", "location_sk", "status_sk", "work_item_sk", "start_date_sk", "start_time_sk"]
-    s_close = src.select(*close_key, F.col("end_date_sk").alias("_ed"), F.col("end_time_sk").alias("_et"),
-                         F.col("snapshot_current").alias("_sc"))
-    t2 = checkpoint(t2.withColumn("_tid", F.monotonically_increasing_id()))
-    hits = (t2.select("_tid", *close_key, "end_date_sk", "end_time_sk").join(s_close, close_key)
-            .where((F.col("_ed") > F.col("end_date_sk")) | (F.col("_et") > F.col("end_time_sk")))
-            .groupBy("_tid").agg(F.max(F.struct("_ed", "_et", "_sc")).alias("_c")))
-    t3 = (t2.join(hits, "_tid", "left")
-          .withColumn("end_date_sk", F.coalesce(F.col("_c._ed"), F.col("end_date_sk")))
-          .withColumn("end_time_sk", F.coalesce(F.col("_c._et"), F.col("end_time_sk")))
-          .withColumn("snapshot_current", F.coalesce(F.col("_c._sc"), F.col("snapshot_current")))
-          .drop("_c", "_tid"))
+    closes = F.struct(F.col("end_date_sk").alias("date"), F.col("end_time_sk").alias("time"), F.col("snapshot_current").alias("current"))
+    s_close = src.groupBy(*close_key).agg(F.collect_set(closes).alias("_closes"))
+    close = F.array_max(F.filter("_closes", lambda c: (c.date > F.col("end_date_sk")) | (c.time > F.col("end_time_sk"))))
+    t3 = t2.join(s_close, close_key, "left").withColumn("_close", close)
+    t3 = checkpoint(t3.select("rn", *[F.coalesce(f"_close.{end}", c).alias(c) if end else F.col(c) for c, end in
+                                      ((c, {"end_date_sk": "date", "end_time_sk": "time", "snapshot_current": "current"}.get(c)) for c in LEGACY_COLUMNS)]))
 
     # New rows continue the row number in (item, start date, start time) order.
     old = t3.where(F.col("rn").isNotNull())

@@ -53,6 +53,13 @@ def batch_conflicts(staged: DataFrame, key: str, landing: str, row: str = "_row"
             .withColumn("_conflict", F.col("_rows_in_batch") > 1))
 
 
+def _digest(df: DataFrame, row: str) -> Column:
+    """128 bits that tell the ``row`` structs of ``df`` apart; hashes pass over NULLs, so these count besides."""
+    fields = [F.col(row)[name] for name in df.schema[row].dataType.fieldNames()]
+    seen = [*fields, *[f.isNull() for f in fields]]
+    return F.struct(*[F.xxhash64(F.lit(seed), *seen).alias(f"h{seed}") for seed in (1, 2)])
+
+
 def replay_landings(staged: DataFrame, spec: DimensionSpec, landing: str = "landed_at",
                     target: DataFrame | None = None, row: str = "_row") -> ReplayResult:
     """Apply every landing of ``staged`` in ascending ``landing`` order.
@@ -67,7 +74,8 @@ def replay_landings(staged: DataFrame, spec: DimensionSpec, landing: str = "land
     """
     bk = spec.business_key
     # Distinct deliveries feed the dimension, the actions and the conflicts.
-    marked = checkpoint(batch_conflicts(staged, bk, landing, row))
+    # Raw rows can hold long texts, so only their digests move.
+    marked = checkpoint(batch_conflicts(staged.withColumn(row, _digest(staged, row)), bk, landing, row))
     conflicts = (marked.where("_conflict")
                  .groupBy(bk, landing).agg(F.count(F.lit(1)).alias("distinct_rows")))
     applied = marked.where(~F.col("_conflict")).drop(row, "_conflict", "_rows_in_batch")

@@ -5,6 +5,8 @@ item 1, from 10 June 09:00, open and current.
 """
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +110,16 @@ def test_legacy_transition(spark):
                    (1, 1, 2, 1, 20200611, 100000, -1, -1, True)]
 
 
+def test_legacy_row_with_several_later_ones(spark):
+    """The target row ends at the latest of them; all are inserted again beside it, and the target is stored once before numbering."""
+    stored = os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "rdd-*")
+    before = len(glob.glob(stored))
+    got = _legacy(spark, [(1, 1, 2, 1, 20200611, 100000, -1, -1, True), (1, 1, 3, 1, 20200612, 110000, -1, -1, True)])
+    assert got == [(1, 1, 1, 1, 20200610, 90000, 20200612, 110000, False),
+                   (1, 1, 2, 1, 20200611, 100000, -1, -1, True), (1, 1, 3, 1, 20200612, 110000, -1, -1, True)]
+    assert len(glob.glob(stored)) - before <= 2 * 3
+
+
 def test_legacy_same_day_change_is_lost(spark):
     got = _legacy(spark, [(1, 1, 2, 1, 20200610, 150000, -1, -1, True)])
     assert got == [T_LEGACY]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom.functions.keys import ts_lit
-from dimloom.operators.scd import merge_dimension
+from dimloom.operators.scd import merge_dimension, replay_landings
 from dimloom.plans import dimensions
 from dimloom.specs import DimensionSpec
 
@@ -170,3 +171,22 @@ def test_employee_dimension_matches_sequential_replay(spark, sf01):
             r.is_active) for r in got_df.collect()}
     assert got == want
     assert got_df.where(F.col("manager_id").isNotNull()).count() == 0
+
+
+def test_replay_tells_rows_apart_without_storing_their_texts(spark):
+    draw = random.Random(5)
+    rows = [(str(i), AS_OF, "Clerk", None, draw.randbytes(5000).hex(), None) for i in range(200)]
+    # The same key twice in one landing: a copy is one delivery, a value in another column is not.
+    rows += [rows[0], ("1", AS_OF, "Clerk", None, None, rows[1][4])]
+    staged = spark.createDataFrame(rows, "bk string, landed_at timestamp_ntz, role string, image string, text string, note string")
+    staged = staged.withColumn("_row", F.struct(*staged.columns)).drop("text", "note")
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def stored() -> int:
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = stored()
+    result = replay_landings(staged, SPEC)
+    assert [r.bk for r in result.conflicts.collect()] == ["1"]
+    assert result.dimension.count() == 199
+    assert stored() - before < 200_000
