@@ -364,11 +364,15 @@ def legacy_fact_differences(spark: SparkSession, root: str, cut: dt.datetime = L
         "work_item_sk", F.col("source_work_item_id").cast("long").alias("work_item_id"))
     statuses = status_dimension(raw["statuses"]).select(
         "status_sk", F.col("source_status_id").cast("short").alias("legacy_status_id"))
-    old = (legacy.join(items, "work_item_sk").join(statuses, "status_sk", "left")
-           .groupBy("work_item_id").agg(
-               F.count(F.lit(1)).alias("legacy_intervals"),
-               F.count_if("snapshot_current").alias("legacy_current_rows"),
-               F.max(F.when(F.col("snapshot_current"), F.col("legacy_status_id"))).alias("legacy_status_id")))
+    # Counted per version first, so that the many rows of the fact need not meet the dimension.
+    versions = (legacy.join(statuses, "status_sk", "left")
+                .groupBy("work_item_sk").agg(
+                    F.count(F.lit(1)).alias("legacy_intervals"),
+                    F.count_if("snapshot_current").alias("legacy_current_rows"),
+                    F.max(F.when(F.col("snapshot_current"), F.col("legacy_status_id"))).alias("legacy_status_id")))
+    old = versions.join(items, "work_item_sk").groupBy("work_item_id").agg(
+        F.sum("legacy_intervals").alias("legacy_intervals"), F.sum("legacy_current_rows").alias("legacy_current_rows"),
+        F.max("legacy_status_id").alias("legacy_status_id"))
     new = intervals(spark, root).groupBy("work_item_id").agg(
         F.count(F.lit(1)).alias("intervals"),
         F.max(F.when(F.col("is_current"), F.col("status_id"))).alias("status_id"))
