@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.functions.keys import ts_lit
+from dimloom.functions.keys import date_time_keys, ts_lit
 from dimloom.functions.predicates import legacy_active_flag
 from dimloom.operators.extracts import merge_extracts
 from dimloom.operators.fact_merge import legacy_merge, legacy_stage
@@ -68,7 +68,7 @@ def merge_fact_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame])
     clean = clean_rows(classify_history(history, raw["statuses"], raw["offices"])).drop("elapsed_days")
     if stored:
         new["rejects"] = new["rejects"].unionByName(stored["rejects"].where(~again))
-        clean = clean.unionByName(as_deliveries(stored["state_fact"]))
+        clean = clean.unionByName(as_deliveries(stored["state_fact"]), allowMissingColumns=True)
     new["state_fact"] = build_intervals(clean, assignees=assignees, mergeable=True)
     return new
 
@@ -279,6 +279,10 @@ def publish_fact_changes(spark: SparkSession, root: str, warehouse: str | None =
     Each load reads the fact that the one before stored, numbers its new rows
     after the greatest number in use, and writes what changed apart.  A quarter
     whose changes ``warehouse`` already holds publishes nothing again.
+
+    Stored rows pass through the merge with their numbers and values, so the
+    fact moves once a load.  It is written once too: new rows are stored with
+    their numbers among the changes.
     """
     raw = dict(zip(names := ("state_history", "work_items", "statuses", "offices"), tables(spark, root, *names), strict=True))
     warehouse = warehouse or new_output_dir(spark, "published_fact")
@@ -286,20 +290,27 @@ def publish_fact_changes(spark: SparkSession, root: str, warehouse: str | None =
     # A handful of quarters, however many rows land in them.
     quarters = sorted(r.quarter for r in raw["state_history"].select(quarter.alias("quarter")).union(raw["work_items"].select(quarter)).distinct().collect())
     key, stored, published = list(WORK_ITEM_FACT.key), {}, []
+    # The date and time keys follow from the timestamps, so they are not stored.
+    date_keys = {**date_time_keys(F.col("start_ts"), "start"), **date_time_keys(F.col("end_ts"), "end")}
+    values = [c for c in FACT_COLUMNS if c not in key and c not in date_keys]
     for load_no, begin in enumerate(quarters, 1):
         folder = f"{warehouse}/load_no={load_no}"
         if not table_exists(spark, f"{folder}/changes/_SUCCESS"):
             rows = raw | {name: raw[name].where(quarter == ts_lit(begin)) for name in ("state_history", "work_items")}
-            merged = write_version(merge_fact_landings(stored, rows), f"{folder}/merged")
-            fact, values = merged["state_fact"], F.struct(*[c for c in FACT_COLUMNS if c not in key])
-            old = stored.get("state_fact", fact.limit(0).withColumn("rn", F.lit(0).cast("long")))
-            joined = fact.join(old.select(*key, "rn", values.alias("_old")), key, "left")
-            added = dense_keys(joined.where("rn is null").drop("rn"), key, "rn", start=old.agg(F.max("rn")).first()[0] or 0)
-            numbered = joined.where("rn is not null").unionByName(added.select(*joined.columns))
-            numbered = write_table(numbered.withColumn("action", F.when(F.col("_old").isNull(), "insert").when(~F.col("_old").eqNullSafe(values), "change")).drop("_old"), f"{folder}/fact")
-            write_table(numbered.where("action is not null").select("rn", "action", *FACT_COLUMNS), f"{folder}/changes")
-        stored = read_version(spark, f"{folder}/merged", ("rejects", "assignments")) | {"state_fact": spark.read.parquet(f"{folder}/fact")}
-        published.append(spark.read.parquet(f"{folder}/changes").select(F.lit(load_no).alias("load_no"), "rn", "action", *FACT_COLUMNS))
+            merged = merge_fact_landings(stored, rows)
+            fact = merged["state_fact"]
+            if not stored:
+                fact = fact.withColumn("stored", F.when(F.lit(False), F.struct(F.lit(0).cast("long").alias("rn"), *values)))
+            differs = ~F.struct(*[F.col(f"stored.{c}") for c in values]).eqNullSafe(F.struct(*values))
+            action = F.when(F.col("stored").isNull(), "insert").when(differs, "change")
+            merged["state_fact"] = fact.select(*key, *values, "reported_end", "landed_at", F.col("stored.rn").alias("rn"), action.alias("action"))
+            fact = write_version(merged, f"{folder}/merged")["state_fact"]
+            added = dense_keys(fact.where("rn is null").drop("rn"), key, "rn", start=fact.agg(F.max("rn")).first()[0] or 0)
+            write_table(fact.where("rn is not null and action is not null").unionByName(added), f"{folder}/changes")
+        changes = spark.read.parquet(f"{folder}/changes")
+        fact = spark.read.parquet(f"{folder}/merged/state_fact").where("rn is not null").unionByName(changes.where("action = 'insert'"))
+        stored = read_version(spark, f"{folder}/merged", ("rejects", "assignments")) | {"state_fact": fact.withColumn("stored", F.struct("rn", *values))}
+        published.append(changes.withColumns(date_keys).select(F.lit(load_no).alias("load_no"), "rn", "action", *FACT_COLUMNS))
     return reduce(DataFrame.unionByName, published)
 
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dimloom.operators.intervals import item_intervals
+from dimloom.operators.intervals import as_deliveries, build_intervals, item_intervals
 from dimloom.plans import checks, reports
 from dimloom.sources.landing import LANDING_SCHEMAS
 
@@ -48,3 +48,14 @@ def test_redeliveries_move_once_and_are_counted(spark, deliveries, tmp_path):
 def test_targets_join_intervals_and_not_their_days(spark, sf001):
     plan = reports.sla_overdue_daily(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Join")
+
+
+def test_what_was_stored_stays_beside_its_interval(spark):
+    columns = "state_history_id long, work_item_id long, status_id short, location_id short, start_date timestamp_ntz, end_date timestamp_ntz, landed_at timestamp_ntz"
+    day = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    staff = spark.createDataFrame([(1, 7)], "work_item_id long, staff_id long")
+    first = build_intervals(spark.createDataFrame([(1, 1, 1, 1, day[0], None, day[0])], columns), assignees=staff, mergeable=True)
+    stored = as_deliveries(first.withColumn("stored", F.struct(F.lit(5).alias("rn"), "end_ts")))
+    later = spark.createDataFrame([(2, 1, 2, 1, day[2], None, day[2])], columns)
+    rows = build_intervals(later.unionByName(stored, allowMissingColumns=True), assignees=staff, mergeable=True).orderBy("start_ts").collect()
+    assert [(r.end_ts, r.is_current, r.stored and tuple(r.stored)) for r in rows] == [(day[2], False, (5, None)), (None, True, None)]
