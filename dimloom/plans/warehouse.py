@@ -85,7 +85,14 @@ def merge_landings(stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> d
     as_of = ts_lit(LOOKUP_AS_OF)
     new["location"] = merge_dimension(stored.get("location"), stage_locations(raw["offices"]), LOCATION_SPEC, as_of)[0]
     new["status"] = merge_dimension(stored.get("status"), stage_statuses(raw["statuses"]), STATUS_SPEC, as_of)[0]
-    return new | merge_fact_landings(stored, raw)
+    # Stored rows pass through the merge with their values, so no join is needed to count what changed.
+    values = F.struct(*[c for c in FACT_COLUMNS if c not in WORK_ITEM_FACT.key])
+    if stored:
+        stored = stored | {"state_fact": stored["state_fact"].withColumn("stored", values)}
+    new |= merge_fact_landings(stored, raw)
+    action = F.when(F.col("stored").isNull(), "insert").when(~F.col("stored").eqNullSafe(values), "change") if stored else F.lit("insert")
+    new["state_fact"] = new["state_fact"].withColumn("action", action).drop("stored")
+    return new
 
 
 def merge_declared(system: WarehouseSpec, stored: dict[str, DataFrame], raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -125,7 +132,8 @@ def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def stored_tables(spark: SparkSession, warehouse: str, system: WarehouseSpec = WORK_ITEM_SYSTEM) -> dict[str, DataFrame]:
     """The tables of the last committed version; none before the first load."""
     last = loads(spark, warehouse).orderBy(F.desc("load_no")).first()
-    return {} if last is None else read_version(spark, f"{warehouse}/{last.version}", [*system.table_keys, *system.helpers, "taken"])
+    stored = {} if last is None else read_version(spark, f"{warehouse}/{last.version}", [*system.table_keys, *system.helpers, "taken"])
+    return {name: rows.drop("action") for name, rows in stored.items()}
 
 
 def _ready(rows: dict[str, DataFrame], system: WarehouseSpec = WORK_ITEM_SYSTEM) -> bool:
@@ -133,7 +141,14 @@ def _ready(rows: dict[str, DataFrame], system: WarehouseSpec = WORK_ITEM_SYSTEM)
 
 
 def _changes(name: str, before: DataFrame | None, after: DataFrame, system: WarehouseSpec) -> DataFrame:
-    """Rows of a table before and after a load, and how many keys are new or hold other values."""
+    """Rows of a table before and after a load, and how many keys are new or hold other values.
+
+    A merge that knows this already tells it in the column ``action``.
+    """
+    if "action" in after.columns:
+        added, changed = (F.count_if(F.coalesce(F.col("action") == kind, F.lit(False))) for kind in ("insert", "change"))
+        return after.agg((F.count(F.lit(1)) - added).alias("rows_before"), added.alias("rows_added"), changed.alias("rows_changed"),
+                         F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(name))
     keys = list(system.table_keys[name])
     left_out = {*keys, *(spec.surrogate_key for spec in system.dimensions), "reported_end", "landed_at"}
     values = F.struct(*[c for c in after.columns if c not in left_out])
