@@ -1,11 +1,15 @@
 """The stored close-of-play table follows its loads, and writes only months that changed."""
 
+import datetime as dt
 import os
+import random
 import tempfile
 from collections import Counter
 
 import pytest
 
+from dimloom.operators.daily import close_of_play
+from dimloom.operators.intervals import build_intervals, classify_history, clean_rows, item_assignees
 from dimloom.plans import daily_states as D, reports
 from dimloom.plans.item_reports import MONTH_ENDS
 from dimloom.plans.sql import load
@@ -29,3 +33,46 @@ def test_loads_match_sql_and_end_at_the_whole_history(spark, data_dir, data):
     files = {os.path.join(at, name) for at, _, names in os.walk(stored) for name in names}
     assert Counter(tuple(r) for r in D.refresh_daily_states(spark, root, stored, month_ends).collect()) == found
     assert files == {os.path.join(at, name) for at, _, names in os.walk(stored) for name in names}, "a repeated run writes nothing"
+
+
+_HISTORY = ("state_history_id long, work_item_id long, status_id short, location_id short, start_date timestamp_ntz, end_date timestamp_ntz, "
+            "elapsed_days int, landed_at timestamp_ntz")
+_ITEMS = "work_item_id long, assigned_to long, landed_at timestamp_ntz"
+
+
+def _landed(spark, history, items):
+    lookups = {"statuses": spark.range(1, 4).selectExpr("smallint(id) as status_id"), "offices": spark.range(1, 4).selectExpr("smallint(id) as location_id")}
+    return {"state_history": spark.createDataFrame(history, _HISTORY), "work_items": spark.createDataFrame(items, _ITEMS), **lookups}
+
+
+def test_each_load_ends_at_what_has_landed_so_far(spark):
+    """Late rows, new assignees, starts and ends after the load's day, items without a header, and a day that goes back."""
+    draw, stored = random.Random(4), tempfile.mkdtemp(prefix="run-")
+    history, items = [], []
+    for load_no, as_of in enumerate([dt.date(2024, 1, 31), dt.date(2024, 2, 10), dt.date(2024, 4, 2), dt.date(2024, 3, 5)], 1):
+        landed_at, new, headers = dt.datetime.combine(as_of, dt.time(2)), [], []
+        for i in range(60):
+            start = dt.datetime.combine(as_of, dt.time(12)) + dt.timedelta(hours=draw.randint(-1500, 300))
+            end = draw.choice([None, start + dt.timedelta(hours=draw.randint(0, 900))])
+            new.append((1000 * load_no + i, draw.randint(1, 40), draw.randint(1, 3), draw.randint(1, 3), start, end, None, landed_at))
+        for item in draw.sample(range(1, 41), 12):
+            headers.append((item, draw.choice([None, 7, 8]), landed_at))
+        history, items = history + new, items + headers
+        D.refresh(spark, stored, _landed(spark, new, headers), as_of, load_no)
+        whole = _landed(spark, history, items)
+        clean = clean_rows(classify_history(whole["state_history"], whole["statuses"], whole["offices"]))
+        expected = close_of_play(build_intervals(clean, sequence=True, assignees=item_assignees(whole["work_items"])), as_of)
+        table = D.stored_daily_states(spark, stored)
+        assert Counter(map(tuple, table.collect())) == Counter(map(tuple, expected.select(*table.columns).collect())), load_no
+
+
+def test_a_load_stores_only_what_it_changes(spark):
+    stored, start = tempfile.mkdtemp(prefix="run-"), dt.datetime(2024, 1, 5)
+    closed = [(i, i, 1, 1, start, start + dt.timedelta(days=2), 2, start) for i in range(1000)]
+    D.refresh(spark, stored, _landed(spark, closed, [(i, 7, start) for i in range(1000)]), dt.date(2024, 1, 31), 1)
+    first = set(os.listdir(f"{stored}/versions"))
+    later = dt.datetime(2024, 2, 5)
+    D.refresh(spark, stored, _landed(spark, [(1000, 1000, 1, 1, later, later, 0, later)], [(1000, 7, later)]), dt.date(2024, 2, 29), 2)
+    (second,) = set(os.listdir(f"{stored}/versions")) - first
+    files = [os.path.join(at, name) for at, _, names in os.walk(f"{stored}/versions/{second}") for name in names if name.endswith(".parquet")]
+    assert sum(spark.read.parquet(file).count() for file in files) < 10
